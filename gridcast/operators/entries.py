@@ -183,7 +183,7 @@ def entries_with_fallback(sources: list[tuple[str, DataFrame]]) -> DataFrame:
     ]
     union = reduce(lambda a, b: a.unionByName(b), tagged)
     best = F.min("_prio").over(Window.partitionBy(*TARGET_KEYS))
-    return union.filter(F.col("_prio") == best).drop("_prio")
+    return union.withColumn("_best", best).filter(F.col("_prio") == F.col("_best")).drop("_prio", "_best")
 
 
 def qualifying_entries(qualifying: DataFrame, targets: DataFrame) -> DataFrame:

@@ -184,7 +184,8 @@ def _latest_fetch(rows: DataFrame) -> DataFrame:
     """
     w = Window.partitionBy("request_url")
     latest = F.max(F.struct("fetched_at", "payload_id")).over(w)
-    return rows.filter(F.struct("fetched_at", "payload_id") == latest)
+    marked = rows.withColumn("_latest", latest)
+    return marked.filter(F.struct("fetched_at", "payload_id") == F.col("_latest")).drop("_latest")
 
 
 def flatten_results(payloads: DataFrame) -> DataFrame:
