@@ -283,11 +283,18 @@ def carried_entries(results: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
-def finish_inputs(entries: DataFrame, results: DataFrame, drivers: DataFrame, constructors: DataFrame, circuits: DataFrame) -> DataFrame:
+def finish_inputs(
+    entries: DataFrame,
+    results: DataFrame,
+    drivers: DataFrame,
+    constructors: DataFrame,
+    circuits: DataFrame,
+    extra: tuple[str, ...] = (),
+) -> DataFrame:
     """Standings and ids for chosen entrants, in the fixed race-input column order."""
     with_stats = attach_standings(entries, results)
     with_ids = attach_ids(with_stats, drivers, constructors, circuits)
-    return with_ids.withColumn("year", F.col("season")).select(*ROUND_INPUT_COLUMNS, "entry_order")
+    return with_ids.withColumn("year", F.col("season")).select(*ROUND_INPUT_COLUMNS, "entry_order", *extra)
 
 
 def next_race(calendar: DataFrame, as_of: Column) -> DataFrame:
