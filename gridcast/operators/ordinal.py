@@ -54,3 +54,38 @@ def global_row_number(
     # offsets has at most (partitions x groups) rows, a size fixed by configuration.
     joined = local.join(F.broadcast(offsets), on=[_PID, *group_by], how="inner")
     return joined.withColumn(out_col, (F.col(_OFFSET) + F.col(_LOCAL)).cast("long")).drop(_PID, _LOCAL, _OFFSET)
+
+
+def running_totals(
+    df: DataFrame,
+    order_by: list[Column | str],
+    value_cols: list[str],
+    group_by: list[str] | None = None,
+    prefix: str = "cum_",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add inclusive running sums ``prefix + c`` of ``value_cols`` in ``order_by`` order within ``group_by``.
+
+    Same scheme as :func:`global_row_number`: range partitions sum locally,
+    and a table of per-partition totals (one row per partition and group)
+    supplies what earlier partitions contributed.
+    """
+    group_by = list(group_by or [])
+    order_cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *[F.col(g) for g in group_by], *order_cols).withColumn(
+        _PID, F.spark_partition_id()
+    )
+    w_local = Window.partitionBy(_PID, *group_by).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.withColumns({f"__l_{c}": F.sum(c).over(w_local) for c in value_cols})
+    totals = ranged.groupBy(_PID, *group_by).agg(*[F.sum(c).alias(f"__t_{c}") for c in value_cols])
+    w_off = Window.partitionBy(*[F.col(g) for g in group_by] or [F.lit(0)]).orderBy(_PID).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = totals.select(
+        _PID, *group_by, *[F.coalesce(F.sum(f"__t_{c}").over(w_off), F.lit(0)).alias(f"__o_{c}") for c in value_cols]
+    )
+    # offsets has at most (partitions x groups) rows, a size fixed by configuration.
+    joined = local.join(F.broadcast(offsets), on=[_PID, *group_by], how="inner")
+    out = joined.withColumns({f"{prefix}{c}": F.col(f"__o_{c}") + F.col(f"__l_{c}") for c in value_cols})
+    return out.drop(_PID, *[f"__l_{c}" for c in value_cols], *[f"__o_{c}" for c in value_cols])
