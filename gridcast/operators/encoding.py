@@ -34,8 +34,16 @@ def kind_values(df: DataFrame) -> DataFrame:
 
 
 def label_encode(rows: DataFrame) -> DataFrame:
-    """Vocabulary (kind, value, code) of the refs in ``rows``."""
-    numbered = global_row_number(kind_values(rows), ["value"], group_by=["kind"], out_col="_rn")
+    """Vocabulary (kind, value, code) of the refs in ``rows``.
+
+    The distinct refs are materialised once in the checkpoint folder: the
+    numbering reads them three times (range bounds, counts, ranks), and the
+    set is small next to the rows it came from.
+    """
+    from gridcast.session import cut_lineage
+
+    values = cut_lineage(kind_values(rows))
+    numbered = global_row_number(values, ["value"], group_by=["kind"], out_col="_rn")
     return numbered.select("kind", "value", (F.col("_rn") - 1).cast("int").alias("code"))
 
 

@@ -103,10 +103,13 @@ FROM tf WHERE raceName IS NOT NULL GROUP BY raceName
 
 
 def training_rows_from_history(history: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Training rows and the fitted vocabulary from star-joined history."""
-    form = H.outcome_labels(H.season_form(history))
-    filled = H.fill_unknown(form)
-    vocab = fit_vocabulary(filled)
+    """Training rows and the fitted vocabulary from star-joined history.
+
+    The vocabulary only needs the refs, so it is fitted on the joined
+    history before the form windows are added.
+    """
+    vocab = fit_vocabulary(history)
+    filled = H.fill_unknown(H.outcome_labels(H.season_form(history)))
     coded = encode_refs(filled, vocab)
     rows = coded.withColumn("grid", F.coalesce(F.col("grid"), F.lit(0)).cast("double")).select(*TRAINING_COLUMNS)
     return rows, vocab
@@ -131,7 +134,9 @@ def assemble_features(spark: SparkSession, data_dir: str, features: list[str] |
 
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = training_features(spark, data_dir)
+    from gridcast.session import cut_lineage
+
+    rows = cut_lineage(training_features(spark, data_dir))
     stats = fit_scaler(rows)
     return apply_scaler(rows, stats).select("resultId", "features")
 
@@ -187,11 +192,7 @@ def fit_training(spark: SparkSession, data_dir: str, history: DataFrame | None =
     hist = history if history is not None else joined_history(spark, data_dir)
     rows, vocab = training_rows_from_history(hist)
     vocab = cut_lineage(vocab)
-    rows, _ = rows, None
-    coded = encode_refs(
-        H.fill_unknown(H.outcome_labels(H.season_form(hist))), vocab
-    ).withColumn("grid", F.coalesce(F.col("grid"), F.lit(0)).cast("double")).select(*TRAINING_COLUMNS)
-    coded = cut_lineage(coded)
+    coded = cut_lineage(rows)
     stats = fit_scaler(coded)
     split = add_split(coded)
     train_w = add_weights(split.filter(~F.col("is_test")).select("resultId", "target")).select("resultId", "weight")

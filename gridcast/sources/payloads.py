@@ -188,10 +188,11 @@ def _latest_fetch(rows: DataFrame) -> DataFrame:
     return marked.filter(F.struct("fetched_at", "payload_id") == F.col("_latest")).drop("_latest")
 
 
-def flatten_results(payloads: DataFrame) -> DataFrame:
+def flatten_results(payloads: DataFrame, with_fetched_at: bool = False) -> DataFrame:
     """Every valid results body, all fetches kept, one row per entry; payload copies once."""
     rows = _result_rows(parse_payloads(payloads, "results"))
-    return rows.dropDuplicates(["payload_id", "season", "round", "entry_order"]).select(*RESULT_COLUMNS)
+    cols = RESULT_COLUMNS + (["fetched_at"] if with_fetched_at else [])
+    return rows.dropDuplicates(["payload_id", "season", "round", "entry_order"]).select(*cols)
 
 
 def ingest_results(payloads: DataFrame, with_fetched_at: bool = False) -> DataFrame:
