@@ -225,3 +225,14 @@ def full_run(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     return preds.select("input_file", "season", "year", "round", "raceName", "driverRef", "constructorRef", "grid",
                         "predicted_position", "predicted_rank", "predicted_top5", "win_probability", "raw_win_probability",
                         "win_source", "position_source")
+
+
+def random_search(spark: SparkSession, data_dir: str, n_iter: int = 20, folds: int = 3) -> DataFrame:
+    """Tune both global models: sampled settings, k-fold scores, the best refitted; one row per candidate."""
+    from gridcast.operators.tuning import random_search as search
+
+    t = fit_training(spark, data_dir)
+    train = assign_folds(_train_rows(t))
+    win = search(train, "win", "win_fold", n_iter=n_iter, folds=folds)
+    pos = search(train, "position", "position_fold", n_iter=n_iter, folds=folds, weight=None)
+    return win.table.unionByName(pos.table)
