@@ -44,19 +44,19 @@ def merge_results(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
     return rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def _versions(root: str) -> list[int]:
-    if not os.path.isdir(root):
-        return []
+def _versions(spark: SparkSession, root: str) -> list[int]:
+    from gridcast.session import list_names, path_exists
+
     out = []
-    for name in os.listdir(root):
-        if name.startswith("version=") and os.path.exists(os.path.join(root, name, "_SUCCESS")):
+    for name in list_names(spark, root):
+        if name.startswith("version=") and path_exists(spark, os.path.join(root, name, "_SUCCESS")):
             out.append(int(name.split("=", 1)[1]))
     return sorted(out)
 
 
 def read_stored(spark: SparkSession, root: str) -> DataFrame | None:
     """The latest committed version of the stored table, or None when there is none."""
-    v = _versions(root)
+    v = _versions(spark, root)
     return spark.read.parquet(os.path.join(root, f"version={v[-1]}")) if v else None
 
 
@@ -69,7 +69,7 @@ def merge_into(spark: SparkSession, root: str, incoming: DataFrame) -> DataFrame
     """
     current = read_stored(spark, root)
     merged = merge_results(current, incoming)
-    v = _versions(root)
+    v = _versions(spark, root)
     nxt = (v[-1] + 1) if v else 0
     path = os.path.join(root, f"version={nxt}")
     merged.write.mode("overwrite").parquet(path)
