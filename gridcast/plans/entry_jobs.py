@@ -16,6 +16,7 @@ from gridcast.plans.payload_jobs import CALENDAR_CTE, calendar_targets, ingested
 from gridcast.plans.tables import dimension_refs, payloads
 from gridcast.sources import payloads as P
 from gridcast.sources.tables import read_table
+from gridcast.session import cut_lineage
 from gridcast.sources.writers import write_race_inputs
 
 # Targets: every scheduled race of a season that has landed results.
@@ -124,13 +125,18 @@ FROM ri LEFT JOIN dref USING (driverRef) LEFT JOIN cref USING (constructorRef) L
 
 
 def _calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.flatten_calendar(payloads(spark, data_dir))
+    return cut_lineage(P.flatten_calendar(payloads(spark, data_dir)))
 
 
 def _qualifying(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.flatten_qualifying(payloads(spark, data_dir))
 
 
+def _results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingested results, parsed once and materialised: every entry-list job reads them several times."""
+    return cut_lineage(ingested_results(spark, data_dir))
+
+
 def targets_with_results(calendar: DataFrame, results: DataFrame) -> DataFrame:
     """Scheduled races of seasons that have landed results."""
     seasons = results.select(*E.SEASON).distinct()
@@ -174,14 +180,14 @@ def round_inputs_of(
 
 def round_inputs(spark: SparkSession, data_dir: str, targets: DataFrame | None = None) -> DataFrame:
     """Entry lists of the target rounds with season-to-date standings and ids."""
-    results = ingested_results(spark, data_dir)
+    results = _results(spark, data_dir)
     t = targets if targets is not None else targets_with_results(_calendar(spark, data_dir), results)
     d, c, ci = dimension_refs(spark, data_dir)
     return round_inputs_of(results, _qualifying(spark, data_dir), t, d, c, ci).drop("entry_order")
 
 
 def entries_with_fallback(spark: SparkSession, data_dir: str, targets: DataFrame | None = None) -> DataFrame:
-    results = ingested_results(spark, data_dir)
+    results = _results(spark, data_dir)
     t = targets if targets is not None else targets_with_results(_calendar(spark, data_dir), results)
     chosen = E.entries_with_fallback(_round_sources(results, _qualifying(spark, data_dir), t))
     return chosen.select(*E.TARGET_KEYS, "raceName", "circuitRef", "driverRef", "constructorRef", "grid", "entry_source")
@@ -189,7 +195,7 @@ def entries_with_fallback(spark: SparkSession, data_dir: str, targets: DataFrame
 
 def attach_standings(spark: SparkSession, data_dir: str, targets: DataFrame | None = None) -> DataFrame:
     """Round entrants from results with season-to-date standings and newcomer defaults."""
-    results = ingested_results(spark, data_dir)
+    results = _results(spark, data_dir)
     t = targets if targets is not None else targets_with_results(_calendar(spark, data_dir), results)
     stood = E.attach_standings(E.round_entries(results, t), results)
     return stood.select(
@@ -217,7 +223,7 @@ def attach_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_race(spark: SparkSession, data_dir: str, as_of: Column | None = None) -> DataFrame:
     """Per series and season, the first race after ``as_of``, else the season's last race."""
     cal = _calendar(spark, data_dir)
-    t = as_of if as_of is not None else default_as_of(cal, ingested_results(spark, data_dir))
+    t = as_of if as_of is not None else default_as_of(cal, _results(spark, data_dir))
     return E.next_race(cal, t)
 
 
@@ -235,7 +241,7 @@ def approximate_candidates_of(
 
 def approximate_candidates(spark: SparkSession, data_dir: str, targets: DataFrame | None = None) -> DataFrame:
     """Carried line-ups for the given targets; by default every scheduled race after a raced round."""
-    results = ingested_results(spark, data_dir)
+    results = _results(spark, data_dir)
     if targets is None:
         earlier = results.select(*E.SEASON, F.col("round").alias("_r")).distinct()
         cal = calendar_targets(_calendar(spark, data_dir))
@@ -272,7 +278,7 @@ def next_race_candidates_of(
 
 def next_race_candidates(spark: SparkSession, data_dir: str, as_of: Column | None = None, season: int | None = None) -> DataFrame:
     cal = _calendar(spark, data_dir)
-    results = ingested_results(spark, data_dir)
+    results = _results(spark, data_dir)
     t = as_of if as_of is not None else default_as_of(cal, results)
     d, c, ci = dimension_refs(spark, data_dir)
     return next_race_candidates_of(cal, results, _qualifying(spark, data_dir), d, c, ci, t, season).drop("entry_order")
@@ -316,7 +322,7 @@ def requested_round_inputs(
 ) -> DataFrame:
     """Inputs of the requested rounds (by default every scheduled race of each series' latest season)."""
     cal = _calendar(spark, data_dir)
-    results = ingested_results(spark, data_dir)
+    results = _results(spark, data_dir)
     if targets is None:
         latest = cal.groupBy("series").agg(F.max("season").alias("season"))
         targets = calendar_targets(cal.join(latest, ["series", "season"], "left_semi"))

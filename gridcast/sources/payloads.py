@@ -103,9 +103,26 @@ QUALIFYING_COLUMNS = [
 CALENDAR_COLUMNS = ["series", "season", "round", "raceName", "circuitRef", "date"]
 
 
+def spread_for_parsing(payloads: DataFrame) -> DataFrame:
+    """Spread payload rows over the cluster's cores when the scan yields fewer splits than cores.
+
+    Bodies are large and parsing them is the costly step; a small landed
+    file is a single split, which would parse every body in one task. Large
+    inputs already arrive in many splits and are left as they are, so no
+    shuffle of bodies is added at scale.
+    """
+    if payloads.isStreaming:
+        return payloads
+    cores = payloads.sparkSession.sparkContext.defaultParallelism
+    if payloads.rdd.getNumPartitions() < cores:
+        return payloads.repartition(cores)
+    return payloads
+
+
 def parse_payloads(payloads: DataFrame, kind: str | None = None) -> DataFrame:
-    """Parse bodies (map-side, no shuffle); adds struct ``j`` and boolean ``valid``."""
+    """Parse bodies; adds struct ``j`` and boolean ``valid``."""
     p = payloads if kind is None else payloads.filter(F.col("kind") == kind)
+    p = spread_for_parsing(p)
     parsed = p.select(
         "payload_id",
         "kind",
