@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from gridcast.plans import entry_jobs, history_jobs, payload_jobs, quality_jobs, scoring_jobs, training_jobs
+from gridcast.plans import entry_jobs, history_jobs, payload_jobs, quality_jobs, scoring_jobs, serving_jobs, training_jobs
 
 from .conftest import assert_same_rows, data_root, duck
 
@@ -68,6 +68,11 @@ CASES = [
     (scoring_jobs, "coerce_numeric"),
     (scoring_jobs, "floor_avg_finish"),
     (scoring_jobs, "normalise_race_inputs"),
+    (serving_jobs, "unseen_labels"),
+    (serving_jobs, "extend_vocabulary"),
+    (serving_jobs, "prediction_features"),
+    (serving_jobs, "route_models"),
+    (serving_jobs, "upsert_season_results"),
 ]
 
 QUALITY = [(quality_jobs, "history_quality", history_jobs.HISTORY_QUALITY_SQL)]
