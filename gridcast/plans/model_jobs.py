@@ -236,3 +236,31 @@ def random_search(spark: SparkSession, data_dir: str, n_iter: int = 20, folds: i
     win = search(train, "win", "win_fold", n_iter=n_iter, folds=folds)
     pos = search(train, "position", "position_fold", n_iter=n_iter, folds=folds, weight=None)
     return win.table.unionByName(pos.table)
+
+
+def walk_forward_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every result of every season after the first, scored by models fitted on all earlier seasons.
+
+    Win probabilities are normalised and positions ranked within each race.
+    """
+    from gridcast.operators.backtest import fit_walk_forward, score_walk_forward
+
+    t = fit_training(spark, data_dir)
+    win, pos = fit_walk_forward(t.rows)
+    scored = score_walk_forward(t.rows, win, pos).withColumn("entry_order", F.col("resultId").cast("int"))
+    ranked = S.rank_predictions(S.normalize_win_probability(scored, S.RACE_KEYS), S.RACE_KEYS)
+    return ranked.select("fold", "resultId", "series", "year", "round", "raceName", "driverRef", "raw_win_probability",
+                         "win_probability", "predicted_position", "predicted_rank", "target", "finish_position")
+
+
+def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out metrics per season of the walk-forward back-test: rows, accuracy, ROC-AUC, MAE, top-1 hits."""
+    scores = walk_forward_scores(spark, data_dir)
+    from gridcast.session import cut_lineage
+
+    scores = cut_lineage(scores)
+    acc = M.accuracy(scores, "raw_win_probability", "target", ["fold"])
+    auc = M.roc_auc(scores, "raw_win_probability", "target", ["fold"]).select("fold", "roc_auc")
+    mae = M.mean_absolute_error(scores, "predicted_position", "finish_position", ["fold"]).select("fold", "mae")
+    top = scores.filter(F.col("predicted_rank") == 1).groupBy("fold").agg(F.avg(F.col("target").cast("double")).alias("winner_picked"))
+    return acc.join(auc, "fold").join(mae, "fold").join(top, "fold", "left").orderBy("fold")
