@@ -44,7 +44,9 @@ def label_encode(rows: DataFrame) -> DataFrame:
 
     values = cut_lineage(kind_values(rows))
     numbered = global_row_number(values, ["value"], group_by=["kind"], out_col="_rn")
-    return numbered.select("kind", "value", (F.col("_rn") - 1).cast("int").alias("code"))
+    # Materialised once: every encoding joins it three times (one per kind), and
+    # its measured size lets the planner broadcast it when it is small.
+    return cut_lineage(numbered.select("kind", "value", (F.col("_rn") - 1).cast("int").alias("code")))
 
 
 def unseen_labels(vocab: DataFrame, rows: DataFrame) -> DataFrame:
@@ -69,14 +71,20 @@ def extend_vocabulary(vocab: DataFrame, new_refs: DataFrame, unseen: str = "appe
             (F.coalesce(F.col("_top"), F.lit(-1)) + F.col("_rn")).cast("int").alias("code"),
             F.lit(True).alias("is_new"),
         )
-        return known.unionByName(added)
+        return _materialise(known.unionByName(added))
     if unseen == "resort":
         both = known.select("kind", "value", "is_new").unionByName(fresh.withColumn("is_new", F.lit(True)))
         numbered = global_row_number(both, ["value"], group_by=["kind"], out_col="_rn")
-        return numbered.select("kind", "value", (F.col("_rn") - 1).cast("int").alias("code"), "is_new")
+        return _materialise(numbered.select("kind", "value", (F.col("_rn") - 1).cast("int").alias("code"), "is_new"))
     raise ValueError(f"unseen must be 'append' or 'resort', not {unseen!r}")
 
 
+def _materialise(df: DataFrame) -> DataFrame:
+    from gridcast.session import cut_lineage
+
+    return cut_lineage(df)
+
+
 def encode_refs(rows: DataFrame, vocab: DataFrame) -> DataFrame:
     """Add driver_code, constructor_code and circuit_code by joining each kind's vocabulary.
 

@@ -158,6 +158,10 @@ def driver_form(history: DataFrame) -> DataFrame:
     w = _driver_window()
     grid0 = F.coalesce(F.col("grid"), F.lit(0)).cast("double")
     avg_prev = F.coalesce(F.avg("positionOrder").over(w), grid0)
+    # Copies of a result share its driver and season, so they are removed
+    # inside the window's own hash partitioning: the aggregate and the window
+    # both accept it, and the fact rows are shuffled once for both.
+    history = history.repartition("driverId", *SEASON_KEYS).dropDuplicates(["driverId", *SEASON_KEYS, "resultId"])
     return history.withColumns(
         {
             "prev_points": F.coalesce(F.sum(F.coalesce(F.col("points"), F.lit(0.0))).over(w), F.lit(0.0)),

@@ -182,7 +182,7 @@ def team_round_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def season_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """What form each driver and team carried into each race."""
-    f = H.season_form(joined_history(spark, data_dir))
+    f = H.season_form(joined_history(spark, data_dir, dedupe=False))
     return f.select("resultId", "driverId", "constructorId", "series", "year", "round", *H.FORM_COLUMNS)
 
 
@@ -197,7 +197,7 @@ def attach_team_form(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _driver_feature(spark: SparkSession, data_dir: str, col: str) -> DataFrame:
-    return H.driver_form(joined_history(spark, data_dir)).select("resultId", col)
+    return H.driver_form(joined_history(spark, data_dir, dedupe=False)).select("resultId", col)
 
 
 def driver_prev_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,10 +21,14 @@ def history_frames(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     }
 
 
-def joined_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Results star-joined to their dimensions, each resultId once, orphans dropped."""
+def joined_history(spark: SparkSession, data_dir: str, dedupe: bool = True) -> DataFrame:
+    """Results star-joined to their dimensions, orphans dropped.
+
+    With ``dedupe=False`` copies of a result are left for the form windows,
+    which drop them inside their own partitioning.
+    """
     t = history_frames(spark, data_dir)
-    return star_join(t["race_results"], t["races"], t["drivers"], t["constructors"], t["circuits"])
+    return star_join(t["race_results"], t["races"], t["drivers"], t["constructors"], t["circuits"], dedupe=dedupe)
 
 
 def payloads(spark: SparkSession, data_dir: str) -> DataFrame:

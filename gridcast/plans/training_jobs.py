@@ -117,7 +117,7 @@ def training_rows_from_history(history: DataFrame) -> tuple[DataFrame, DataFrame
 
 def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One training row per history result with the twelve features and both labels."""
-    rows, _ = training_rows_from_history(joined_history(spark, data_dir))
+    rows, _ = training_rows_from_history(joined_history(spark, data_dir, dedupe=False))
     return rows
 
 
@@ -189,7 +189,7 @@ def fit_training(spark: SparkSession, data_dir: str, history: DataFrame | None =
     """
     from gridcast.session import cut_lineage
 
-    hist = history if history is not None else joined_history(spark, data_dir)
+    hist = history if history is not None else joined_history(spark, data_dir, dedupe=False)
     rows, vocab = training_rows_from_history(hist)
     vocab = cut_lineage(vocab)
     coded = cut_lineage(rows)
