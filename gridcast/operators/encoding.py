@@ -6,9 +6,9 @@ assigned with :func:`gridcast.operators.ordinal.global_row_number`, so even
 a vocabulary with many millions of refs is numbered in parallel.
 
 Serving never renumbers known refs: refs first seen in entry lists are
-appended after the kind's largest code (``unseen="append"``). The historical
-behaviour of re-sorting the whole kind, which shifts trained codes, is
-available as ``unseen="resort"``.
+appended after the kind's largest code (``unseen="append"``). Renumbering
+the whole kind, which shifts trained codes, is available as
+``unseen="resort"``.
 """
 
 from __future__ import annotations

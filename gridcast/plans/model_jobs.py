@@ -1,8 +1,8 @@
 """Training, evaluation, routed scoring and end-to-end prediction jobs.
 
 ``train_all`` fits every model once from checkpointed training rows; the
-query functions below expose its parts. Library defaults are the reference
-settings: boosted trees with rate 0.05, up to 400 rounds and early stopping;
+query functions below expose its parts. Library defaults:
+boosted trees with rate 0.05, up to 400 rounds and early stopping;
 per-race-name logistic models; 300-tree per-race-name forests; race names
 qualify with at least 30 rows.
 """
