@@ -129,7 +129,7 @@ def _calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _qualifying(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.flatten_qualifying(payloads(spark, data_dir))
+    return cut_lineage(P.flatten_qualifying(payloads(spark, data_dir)))
 
 
 def _results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -300,13 +300,15 @@ def requested_round_inputs_of(
     Targets that resolve nowhere raise one error naming all of them.
     """
     t = E.distinct_targets(targets)
-    direct = E.entries_with_fallback(_round_sources(results, qualifying, t)).withColumn("requested_round", F.col("round"))
+    # The entrant sets are small next to the results; they are materialised so
+    # that the check for unresolved targets does not recompute them.
+    direct = cut_lineage(E.entries_with_fallback(_round_sources(results, qualifying, t)).withColumn("requested_round", F.col("round")))
     unresolved = t.join(direct.select(*E.TARGET_KEYS).distinct(), E.TARGET_KEYS, "left_anti")
     season_cal = calendar.join(unresolved.select(*E.SEASON).distinct(), E.SEASON, "left_semi")
-    nxt = E.next_race(season_cal, as_of)
+    nxt = cut_lineage(E.next_race(season_cal, as_of))
     replaced_targets = unresolved.select(*E.SEASON, F.col("round").alias("requested_round")).join(nxt, E.SEASON)
     replaced = E.entries_with_fallback(_all_sources(results, qualifying, nxt))
-    replaced = replaced.join(replaced_targets.select(*E.TARGET_KEYS, "requested_round"), E.TARGET_KEYS)
+    replaced = cut_lineage(replaced.join(replaced_targets.select(*E.TARGET_KEYS, "requested_round"), E.TARGET_KEYS))
     resolved = replaced.select(*E.SEASON, F.col("requested_round").alias("round")).distinct()
     E.raise_unresolved(unresolved.join(resolved, E.TARGET_KEYS, "left_anti"), "no entrants for requested rounds")
     chosen = direct.unionByName(replaced)
