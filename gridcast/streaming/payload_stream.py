@@ -64,6 +64,7 @@ def page_rows(parsed: DataFrame) -> DataFrame:
         "fetched_at",
         "payload_id",
         "series",
+        "req_season",
         lenient_int(F.col("j.MRData.offset"), 0).alias("page_offset"),
         entries.alias("entries"),
     )
@@ -73,7 +74,9 @@ def latest_pages(stream: DataFrame) -> DataFrame:
     """Streaming aggregate: per request_url the page of the latest fetch."""
     pages = page_rows(parse_payloads(stream, "results"))
     order = F.struct("fetched_at", "payload_id")
-    return pages.groupBy("request_url").agg(
+    # A request names one series and season, so grouping by them as well keeps
+    # one group per request and lets the page log be partitioned by season.
+    return pages.groupBy("request_url", "series", "req_season").agg(
         F.max(order).alias("version"),
         F.max_by(F.struct("payload_id", "series", "page_offset", "entries"), order).alias("page"),
     )
@@ -85,18 +88,25 @@ def _explode_pages(pages: DataFrame) -> DataFrame:
                        "e.constructorRef", "e.grid", "e.position", "e.points", "page_offset", "e.entry_order").select(*RESULT_COLUMNS)
 
 
-def current_pages(spark: SparkSession, out_root: str) -> DataFrame | None:
+def current_pages(spark: SparkSession, out_root: str, seasons: DataFrame | None = None) -> DataFrame | None:
+    """Per request, its page from the latest batch that changed it; optionally only some seasons.
+
+    The log is partitioned by batch, series and season, so restricting to a
+    few seasons prunes the files read.
+    """
     path = os.path.join(out_root, "pages")
     if not path_exists(spark, path):
         return None
     log = spark.read.parquet(path)
+    if seasons is not None:
+        log = log.join(F.broadcast(seasons), ["series", "req_season"], "left_semi")
     w = Window.partitionBy("request_url").orderBy(F.col("batch").desc(), F.col("version").desc())
     return log.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
-def read_ingested(spark: SparkSession, out_root: str) -> DataFrame:
+def read_ingested(spark: SparkSession, out_root: str, seasons: DataFrame | None = None) -> DataFrame:
     """Flattened results of the latest fetch of every request seen so far."""
-    pages = current_pages(spark, out_root)
+    pages = current_pages(spark, out_root, seasons)
     if pages is None:
         return spark.createDataFrame([], "payload_id long, series string, season int, round int, raceName string, circuitRef string, "
                                          "driverRef string, constructorRef string, grid int, position int, points double, page_offset int, entry_order int")
@@ -125,13 +135,15 @@ def _write_batch(out_root: str):
     def fn(updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
         # Overwrite the folder of this batch id: a replayed batch replaces its own output.
-        updates.write.mode("overwrite").parquet(
+        updates.write.mode("overwrite").partitionBy("series", "req_season").parquet(
             os.path.join(out_root, "pages", f"batch={batch_id}")
         )
+        requests = updates.select("series", "req_season").distinct()
         touched = _explode_pages(updates).select("series", "season").distinct()
-        current = read_ingested(spark, out_root)
         # Pages of other requests may belong to a touched season, so its standings are recomputed
-        # from all current rows of that season; other seasons keep their earlier standings.
+        # from all current rows of that season (read from the touched partitions only); other
+        # seasons keep their earlier standings.
+        current = read_ingested(spark, out_root, requests)
         affected = current.join(touched, ["series", "season"], "left_semi")
         standings_of(affected).write.mode("overwrite").parquet(
             os.path.join(out_root, "standings", f"batch={batch_id}")
