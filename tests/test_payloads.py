@@ -84,3 +84,39 @@ def test_fallback_from_results_to_qualifying_to_carried(spark):
     carried_a = stood[(3, "a")]
     assert carried_a["grid"] == 0.0 and carried_a["prev_points"] == 25.0 and carried_a["driver_prev_avg_finish"] == 1.0
     assert stood[(1, "a")]["driver_prev_avg_finish"] == 2.0
+
+
+def test_errors_name_every_unresolved_target(spark):
+    import pytest
+    from pyspark.sql import functions as F
+
+    from gridcast.plans import entry_jobs as EJ
+
+    e = [{"grid": "1", "position": "1", "points": "25", "Driver": {"driverId": "a"}, "Constructor": {"constructorId": "t"}}]
+    cal = {"MRData": {"series": "s", "offset": "0", "RaceTable": {"season": "2025", "Races": [
+        _race(1, date="2025-03-01"), _race(2, date="2025-04-01"), _race(3, date="TBC")]}}}
+    rows = [
+        (1, "results", "s", 2025, None, "u", dt.datetime(2025, 1, 1), _body([_race(1, e)])),
+        (2, "calendar", "s", 2025, None, "c", dt.datetime(2025, 1, 1), json.dumps(cal)),
+    ]
+    df = _frame(spark, rows)
+    results, qual, calendar = P.ingest_results(df), P.flatten_qualifying(df), P.flatten_calendar(df)
+    dims = (
+        spark.createDataFrame([(1, "a"), (2, "a")], "driverId long, driverRef string"),
+        spark.createDataFrame([(5, "t")], "constructorId long, constructorRef string"),
+        spark.createDataFrame([(9, "c1")], "circuitId long, circuitRef string"),
+    )
+    targets = spark.createDataFrame([("s", 2024, 1), ("x", 2025, 2)], "series string, season int, round int")
+    with pytest.raises(ValueError, match="s 2024 round 1, x 2025 round 2"):
+        EJ.round_inputs_of(results, qual, targets, *dims)
+    first = spark.createDataFrame([("s", 2025, 1, "R1", "c1")], "series string, season int, round int, raceName string, circuitRef string")
+    with pytest.raises(ValueError, match="carry forward"):
+        EJ.approximate_candidates_of(results, first, *dims)
+    # Round 2 has no entrants, so it is replaced by the next race after as_of (round 2, carried);
+    # a season without a calendar cannot be resolved.
+    asked = spark.createDataFrame([("s", 2025, 2), ("s", 2026, 1)], "series string, season int, round int")
+    as_of = F.lit(dt.datetime(2025, 3, 2)).cast("timestamp_ntz")
+    with pytest.raises(ValueError, match="s 2026 round 1"):
+        EJ.requested_round_inputs_of(calendar, results, qual, *dims, asked, as_of)
+    ok = EJ.requested_round_inputs_of(calendar, results, qual, *dims, asked.filter("season = 2025"), as_of).collect()
+    assert [(r["round"], r["requested_round"], r["entry_source"], r["driverId"], r["grid"]) for r in ok] == [(2, 2, "carried", 2, 0.0)]
