@@ -220,3 +220,25 @@ def standings_after_each_round(history: DataFrame) -> DataFrame:
         F.sum("w").over(w).alias("wins_to_date"),
         F.sum("s").over(w).alias("starts_to_date"),
     )
+
+
+def team_standings_after_each_round(history: DataFrame) -> DataFrame:
+    """Each team's points, wins and cars started up to and including every round it raced.
+
+    Built on :func:`team_round_totals`, so the running sum runs over one row
+    per team and round.
+    """
+    per_round = history.groupBy("constructorId", *SEASON_KEYS, "round").agg(
+        F.sum(F.coalesce(F.col("points"), F.lit(0.0))).alias("p"),
+        F.sum(_win()).cast("long").alias("w"),
+        F.count(F.lit(1)).alias("s"),
+    )
+    w = Window.partitionBy("constructorId", *SEASON_KEYS).orderBy("round").rowsBetween(Window.unboundedPreceding, 0)
+    return per_round.select(
+        *SEASON_KEYS,
+        "round",
+        "constructorId",
+        F.sum("p").over(w).alias("points_to_date"),
+        F.sum("w").over(w).alias("wins_to_date"),
+        F.sum("s").over(w).alias("starts_to_date"),
+    )

@@ -109,6 +109,19 @@ FROM pr
 WINDOW x AS (PARTITION BY driverId, series, year ORDER BY "round" ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
 
+TEAM_STANDINGS_AFTER_EACH_ROUND_SQL = "WITH " + HISTORY_CTE + """,
+pr AS (
+  SELECT series, year, "round", constructorId, sum(coalesce(points, 0)) AS p,
+         count(*) FILTER (WHERE positionOrder = 1) AS w, count(*) AS s
+  FROM h GROUP BY ALL
+)
+SELECT series, year, "round", constructorId,
+       sum(p) OVER x ::DOUBLE AS points_to_date, sum(w) OVER x ::BIGINT AS wins_to_date,
+       sum(s) OVER x ::BIGINT AS starts_to_date
+FROM pr
+WINDOW x AS (PARTITION BY constructorId, series, year ORDER BY "round" ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
 LATEST_SEASON_SQL = "SELECT max(year)::INTEGER AS latest_season FROM races"
 
 HISTORY_QUALITY_SQL = """
@@ -228,6 +241,11 @@ def standings_after_each_round(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.standings_after_each_round(joined_history(spark, data_dir))
 
 
+def team_standings_after_each_round(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's championship points, wins and cars started up to and including every round it raced."""
+    return H.team_standings_after_each_round(joined_history(spark, data_dir))
+
+
 def latest_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default season: the largest year in the race calendar, raced or not."""
     races = read_table(spark, data_dir, "races", ["year"])

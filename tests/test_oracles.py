@@ -29,6 +29,7 @@ CASES = [
     (history_jobs, "constructor_prev_wins"),
     (history_jobs, "season_form"),
     (history_jobs, "standings_after_each_round"),
+    (history_jobs, "team_standings_after_each_round"),
     (history_jobs, "latest_season"),
     (training_jobs, "training_features"),
     (training_jobs, "label_encode"),
