@@ -8,15 +8,23 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "gridcast") -> SparkSession:
+def build_session(
+    master: str = "local[*]",
+    shuffle_partitions: int = 8,
+    app_name: str = "gridcast",
+    conf: dict[str, str] | None = None,
+) -> SparkSession:
     """Build a session with the settings the jobs assume.
 
     UTC session time zone (dates and fetch times carry no zone), adaptive query
     execution with skew-join splitting (the works team holds a large share of
     all results), and no web UI.
     """
+    builder = SparkSession.builder
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
     return (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
