@@ -264,3 +264,19 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     mae = M.mean_absolute_error(scores, "predicted_position", "finish_position", ["fold"]).select("fold", "mae")
     top = scores.filter(F.col("predicted_rank") == 1).groupBy("fold").agg(F.avg(F.col("target").cast("double")).alias("winner_picked"))
     return acc.join(auc, "fold").join(mae, "fold").join(top, "fold", "left").orderBy("fold")
+
+
+def predict_files(spark: SparkSession, data_dir: str, inputs_path: str, output_path: str | None = None) -> DataFrame:
+    """Train on the history of ``data_dir`` and score the entry-list CSV files under ``inputs_path``.
+
+    Each file is one race; missing, empty or incomplete files are rejected
+    before any model is fitted.
+    """
+    from gridcast.sources.files import read_entry_list
+
+    lines = read_entry_list(spark, inputs_path)
+    models = train_all(spark, data_dir)
+    preds = predict_lines(models, lines)
+    if output_path:
+        write_predictions(preds, output_path)
+    return preds
