@@ -193,15 +193,21 @@ def read_table(
     if fmt == "parquet":
         raw = spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
     elif fmt == "csv":
-        text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+        # CSV columns bind by position, so the file is read as header-named text
+        # and the declared columns are then picked by name; absent ones are NULL.
         raw = (
             spark.read.option("header", True)
+            .option("inferSchema", False)
             .option("escape", '"')
-            .option("enforceSchema", False)
-            .schema(text_schema)
             .csv(os.path.join(data_dir, f"{name}.csv"))
         )
-        raw = raw.select(*[_null_marker_to_null(F.col(f.name)).alias(f.name) for f in text_schema.fields])
+        present = set(raw.columns)
+        raw = raw.select(
+            *[
+                (_null_marker_to_null(F.col(f.name)) if f.name in present else F.lit(None).cast("string")).alias(f.name)
+                for f in schema.fields
+            ]
+        )
         return conform_lenient(raw, schema, columns)
     else:
         raise ValueError(f"unsupported format {fmt!r}")
