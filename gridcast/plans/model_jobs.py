@@ -9,19 +9,16 @@ qualify with at least 30 rows.
 
 from __future__ import annotations
 
-import itertools
 import os
-import random
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridcast.operators import metrics as M
 from gridcast.operators import models as MD
 from gridcast.operators import scores as S
-from gridcast.operators.encoding import CODE_COLUMNS
 from gridcast.operators.sampling import assign_folds
 from gridcast.plans.serving_jobs import serving_features
 from gridcast.plans.scoring_jobs import race_inputs
@@ -186,7 +183,7 @@ def predictions_from_scores(scored: DataFrame, race_keys: list[str]) -> DataFram
 def predict_lines(models: TrainedModels, lines: DataFrame) -> DataFrame:
     """Predictions for entry-list lines; a race is one entry-list file."""
     scored = routed_scores(models, _line_features(models, lines))
-    scored = scored.withColumn("_order", F.col("line_no")).withColumn("driverRef", F.col("driverRef"))
+    scored = scored.withColumn("_order", F.col("line_no"))
     return predictions_from_scores(scored, ["input_file"])
 
 
@@ -213,7 +210,9 @@ def full_run(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     lines = inputs.withColumns(
         {
             "input_file": F.concat_ws("/", "series", F.col("season").cast("string"), F.col("round").cast("string")),
-            "line_no": F.row_number().over(__import__("pyspark.sql", fromlist=["Window"]).Window.partitionBy("series", "season", "round").orderBy("driverRef", "constructorRef", "grid")).cast("int"),
+            "line_no": F.row_number()
+            .over(Window.partitionBy("series", "season", "round").orderBy("driverRef", "constructorRef", "grid"))
+            .cast("int"),
         }
     )
     for c in ("grid", "prev_points", "prev_wins", "driver_prev_podiums", "driver_prev_avg_finish", "constructor_prev_points", "constructor_prev_wins"):
