@@ -124,25 +124,6 @@ WINDOW x AS (PARTITION BY constructorId, series, year ORDER BY "round" ROWS BETW
 
 LATEST_SEASON_SQL = "SELECT max(year)::INTEGER AS latest_season FROM races"
 
-HISTORY_QUALITY_SQL = """
-SELECT 'copied_results' AS "check", (count(*) - count(DISTINCT resultId))::BIGINT AS n FROM race_results
-UNION ALL
-SELECT 'orphan_results', count(DISTINCT resultId) FROM race_results r WHERE NOT EXISTS (SELECT 1 FROM races ra WHERE ra.raceId = r.raceId)
-UNION ALL
-SELECT 'unknown_driver', count(DISTINCT resultId) FROM race_results r WHERE NOT EXISTS (SELECT 1 FROM drivers d WHERE d.driverId = r.driverId)
-UNION ALL
-SELECT 'unknown_constructor', count(DISTINCT resultId) FROM race_results r WHERE NOT EXISTS (SELECT 1 FROM constructors c WHERE c.constructorId = r.constructorId)
-UNION ALL
-SELECT 'null_points', count(DISTINCT resultId) FROM race_results WHERE points IS NULL
-UNION ALL
-SELECT 'null_grid', count(DISTINCT resultId) FROM race_results WHERE grid IS NULL
-UNION ALL
-SELECT 'races_without_circuit', count(*) FROM races ra WHERE ra.circuitId IS NULL OR NOT EXISTS (SELECT 1 FROM circuits c WHERE c.circuitId = ra.circuitId)
-UNION ALL
-SELECT 'repeated_driver_refs', count(*) FROM drivers d WHERE d.driverRef IS NOT NULL AND d.driverRef IN (SELECT driverRef FROM drivers WHERE driverRef IS NOT NULL GROUP BY driverRef HAVING count(*) > 1)
-UNION ALL
-SELECT 'invalid_payloads', count(DISTINCT payload_id) FROM api_payloads WHERE NOT json_valid(body)
-"""
 
 
 def load_history(spark: SparkSession, data_dir: str) -> DataFrame:

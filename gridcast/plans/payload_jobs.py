@@ -79,14 +79,6 @@ calendar AS (
 
 FLATTEN_CALENDAR_SQL = "WITH " + CALENDAR_CTE + "\nSELECT series, season, \"round\", raceName, circuitRef, date FROM calendar"
 
-UPSERT_SEASON_RESULTS_SQL = "WITH " + PAYLOAD_CTE + """
-SELECT series, season, "round", driverRef, constructorRef, raceName, circuitRef, grid, position, points, payload_id, fetched_at
-FROM (
-  SELECT *, row_number() OVER (PARTITION BY series, season, "round", driverRef, constructorRef
-                               ORDER BY fetched_at DESC, payload_id DESC, page_offset, entry_order) AS rn
-  FROM res_all
-) WHERE rn = 1
-"""
 
 # Default targets: every scheduled race of every landed calendar.
 TARGETS_CTE = CALENDAR_CTE + """,

@@ -76,7 +76,6 @@ CASES = [
     (serving_jobs, "upsert_season_results"),
 ]
 
-QUALITY = [(quality_jobs, "history_quality", history_jobs.HISTORY_QUALITY_SQL)]
 
 _cons = {}
 
@@ -98,4 +97,4 @@ def test_job_matches_sql(spark, module, name, folder):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_history_quality_matches_sql(spark, folder):
     d = os.path.join(data_root(), folder)
-    assert_same_rows(quality_jobs.history_quality(spark, d), _con(d), history_jobs.HISTORY_QUALITY_SQL)
+    assert_same_rows(quality_jobs.history_quality(spark, d), _con(d), quality_jobs.HISTORY_QUALITY_SQL)
