@@ -135,3 +135,12 @@ def test_next_race_is_strictly_after_as_of(spark):
     assert noon["round"] == 2
     after = E.next_race(cal, F.lit(dt.datetime(2025, 12, 1)).cast("timestamp_ntz")).collect()[0]
     assert after["round"] == 3
+
+
+def test_null_or_unknown_race_name_routes_to_global_models(spark):
+    from gridcast.plans.serving_jobs import route_for
+
+    lines = spark.createDataFrame([("f1", "A"), ("f2", None), ("f3", "a")], "input_file string, raceName string")
+    elig = spark.createDataFrame([("A", True, True), ("B", True, False)], "raceName string, position_model boolean, win_model boolean")
+    got = {r["input_file"]: (r["win_source"], r["position_source"]) for r in route_for(lines, elig).collect()}
+    assert got == {"f1": ("race", "race"), "f2": ("global", "global"), "f3": ("global", "global")}
