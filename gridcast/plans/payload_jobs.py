@@ -170,7 +170,8 @@ def flatten_qualifying(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.flatten_calendar(payloads(spark, data_dir))
+    """Scheduled races of every landed calendar, ordered by round within each series and season."""
+    return P.flatten_calendar(payloads(spark, data_dir)).orderBy("series", "season", "round")
 
 
 def history_before_round(spark: SparkSession, data_dir: str, targets: DataFrame | None = None) -> DataFrame:

@@ -275,7 +275,8 @@ def finalise_predictions(spark: SparkSession, data_dir: str, output_path: str |
 def ordered_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finalised predictions numbered in report order; ordinals 1-5 are the preview."""
     ordered = S.report_order(_finalised(spark, data_dir))
-    return ordered.select("ordinal", "series", "year", "round", "raceName", "predicted_rank", "driverRef", "predicted_position")
+    cols = ["ordinal", "series", "year", "round", "raceName", "predicted_rank", "driverRef", "predicted_position"]
+    return ordered.select(*cols).orderBy("ordinal")
 
 
 def prediction_report(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
