@@ -150,7 +150,8 @@ def default_as_of(calendar: DataFrame, results: DataFrame) -> Column:
     so "now" for the data is the last race it holds results for.
     """
     raced = results.select(*E.TARGET_KEYS).distinct()
-    row = calendar.join(raced, E.TARGET_KEYS, "left_semi").agg(F.max("date").alias("t")).collect()[0]
+    row = calendar.join(raced, E.TARGET_KEYS, "left_semi").agg(F.max("date").cast("string").alias("t")).collect()[0]
+    # Built from text: a Python datetime literal would be read in the machine's time zone.
     return F.lit(row["t"]).cast("timestamp_ntz")
 
 
