@@ -34,6 +34,9 @@ IDENTITY_TERMS = (
     ("old", "young", "elderly"),
 )
 
+#: Standard deviations by which the labels of a word's texts must differ from chance.
+LEAST_SURPRISE = 4.5
+
 
 def _word_hashes(words: list[str]) -> np.ndarray:
     return split_words(pa.array(words), LETTERS_DIGITS).hashes
@@ -78,7 +81,7 @@ class ToxicityModel:
 
 
 def fit(
-    rows: list[tuple[int, np.ndarray, np.ndarray]], n_features: int, fairness: float, ridge: float = 1.0, steps: int = 400
+    rows: list[tuple[int, np.ndarray, np.ndarray]], n_features: int, fairness: float, ridge: float = 0.3, steps: int = 400
 ) -> tuple[np.ndarray, float]:
     """Weights and bias that minimise log-loss + fairness * squared score changes under swaps + ridge.
 
@@ -130,8 +133,8 @@ def learn_toxicity(
     """Fit the classifier to documents (doc_id, text) labelled in ``labels`` (doc_id, toxic).
 
     At most ``max_rows`` labels are used, chosen by a hash of their id. Words
-    are kept by how strongly their presence goes with the label, ``max_words``
-    of them besides the group names. Null labels and texts are left out.
+    are kept if their presence goes with the label by more than chance, the
+    ``max_words`` strongest of them besides the group names. Null labels and texts are left out.
     Without labels every score is one half.
     """
     ship_package(docs.sparkSession)
@@ -168,8 +171,8 @@ def learn_toxicity(
         rate = 0.5 if total is None or not total["texts"] else total["toxic"] / total["texts"]
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), float(np.log((rate + 1e-6) / (1 - rate + 1e-6))))
     share = total["toxic"] / total["texts"]
-    surprise = F.abs(F.col("toxic") - share * F.col("texts")) / F.sqrt(F.col("texts"))
-    best = seen.where("not all").orderBy(surprise.desc(), "word").limit(max_words).select("word").toArrow()["word"]
+    surprise = F.abs(F.col("toxic") - share * F.col("texts")) / F.sqrt(share * (1 - share) * F.col("texts"))
+    best = seen.where("not all").where(surprise >= LEAST_SURPRISE).orderBy(surprise.desc(), "word").limit(max_words).select("word").toArrow()["word"]
     seen.unpersist()
     names, others = _identity_swaps()
     known = np.unique(np.concatenate((best.to_numpy().view(np.uint64), names)))
