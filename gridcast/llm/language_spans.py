@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.llm.words import LETTERS, Words, mix, split_words, text_slices
+from gridcast.llm.words import LETTERS, Words, split_words, text_slices
 from gridcast.session import ship_package
 
 GRAMS = (2, 3, 5)
@@ -43,12 +43,11 @@ def _gram_buckets(words: Words) -> Iterator[np.ndarray]:
     # Letters outside ASCII: fold the capitals of two-byte Latin letters (0xC3 0x80-0x9E) to small ones.
     capital = (data[1:] >= 0x80) & (data[1:] <= 0x9E) & (data[:-1] == 0xC3)
     data[1:][capital] += 32
-    for size in GRAMS:
-        key = data.astype(np.uint64)
-        for back in range(1, size):
-            key[back:] |= data[:-back].astype(np.uint64) << np.uint64(8 * back)
-        key += np.uint64(size << 56)
-        yield (mix(key) >> np.uint64(64 - BUCKETS.bit_length() + 1)).astype(np.int32)
+    key = data.astype(np.uint64)
+    for back in range(1, max(GRAMS)):
+        key[back:] |= data[:-back].astype(np.uint64) << np.uint64(8 * back)
+        if back + 1 in GRAMS:
+            yield (key * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(65 - BUCKETS.bit_length())).astype(np.int64)
 
 
 def _first_scripts(words: Words) -> np.ndarray:
@@ -75,9 +74,11 @@ class LanguageModel:
         if not len(total):
             return total
         edges = np.stack((words.starts, words.ends + 1), axis=1).ravel()
-        for size, buckets in enumerate(_gram_buckets(words)):
-            per_byte = np.concatenate((self.scores[size][buckets], np.zeros((1, total.shape[1]), np.float32)))
-            total += np.add.reduceat(per_byte, edges)[::2]
+        per_byte = np.zeros((len(words.data) + 2, total.shape[1]), np.float32)
+        for table, buckets in zip(self.scores, _gram_buckets(words), strict=True):
+            whole_rows = table.view(f"V{table.itemsize * table.shape[1]}").ravel()  # copies a bucket's scores at once
+            per_byte[:-1] += whole_rows[buckets].view(np.float32).reshape(-1, table.shape[1])
+        total = np.add.reduceat(per_byte, edges)[::2]
         total -= total.max(axis=1, keepdims=True)
         script = _first_scripts(words)
         barred = ~self.allowed[script] & self.allowed[script].any(axis=1, keepdims=True)
@@ -126,13 +127,34 @@ def learn_languages(docs: DataFrame, rows_per_language: int = 4000, id_col: str
     return LanguageModel(languages, np.ascontiguousarray(scores, np.float32), allowed)
 
 
+def _gains_elsewhere(scores: np.ndarray, labels: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Per text, the most that any run of its words would score above ``labels`` in other languages."""
+    gains = np.zeros(len(lengths))
+    if not len(scores):
+        return gains
+    rows = np.arange(len(scores))
+    others = scores.copy()
+    others[rows, labels] = -np.inf
+    # Clipping keeps sums exact enough; a loss of a thousand ends any run that could pay.
+    sums = np.append(0.0, np.cumsum(np.clip(others.max(axis=1) - scores[rows, labels], -1e3, None), dtype=np.float64))
+    apart = np.repeat(np.arange(len(lengths)), lengths) * (np.ptp(sums) + 1)  # the running minimum starts anew with each text
+    best = sums[1:] - apart - np.minimum.accumulate(sums[:-1] - apart)
+    full = lengths > 0
+    gains[full] = np.maximum.reduceat(best, np.append(0, np.cumsum(lengths))[:-1][full])
+    return gains
+
+
 def viterbi(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndarray:
     """Best language of every word when each change of language within a text costs ``penalty``.
 
-    ``bounds`` cuts the words into texts. All texts advance together, one word a step.
+    ``bounds`` cuts the words into texts. A text keeps its best single language
+    if no run of words would gain more than one penalty elsewhere; this settles
+    most texts at once. The others advance together, one word a step.
     """
-    labels = np.zeros(len(scores), np.int16)
     lengths = np.diff(bounds)
+    totals = np.diff(np.concatenate((np.zeros((1, scores.shape[1])), scores.cumsum(axis=0, dtype=np.float64)))[bounds], axis=0)
+    labels = np.repeat(totals.argmax(axis=1), lengths).astype(np.int16)
+    lengths = np.where(_gains_elsewhere(scores, labels, lengths) > penalty - 1e-2, lengths, 0)
     order = np.argsort(-lengths, kind="stable")
     order = order[lengths[order] > 0]
     if not len(order):
@@ -179,13 +201,18 @@ def label_spans(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", t
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         width = max(1, len(known.languages))
-        for batch in text_slices(batches, "text", max(1 << 16, (8 << 20) // width)):
-            predicted, shares, spans = [], [], []
-            words = split_words(batch.column("text"), LETTERS)
-            labels = viterbi(known.word_scores(words), words.bounds, penalty) if known.languages else words.starts
-            sizes = words.ends - words.starts
+        for batch in text_slices(batches, "text", max(1 << 19, (64 << 20) // width)):
+            scores, counts, sizes = [], [], []
+            for part in text_slices(iter([batch]), "text", max(1 << 16, (4 << 20) // width)):
+                words = split_words(part.column("text"), LETTERS)
+                scores.append(known.word_scores(words))
+                counts.append(words.counts)
+                sizes.append(words.ends - words.starts)
+            bounds, sizes = np.append(0, np.cumsum(np.concatenate(counts))), np.concatenate(sizes)
+            labels = viterbi(np.concatenate(scores), bounds, penalty) if known.languages else sizes
             changes = np.flatnonzero(np.diff(labels)) + 1
-            for start, end in zip(words.bounds[:-1].tolist(), words.bounds[1:].tolist(), strict=True):
+            predicted, shares, spans = [], [], []
+            for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
                 if start == end or not known.languages:
                     predicted.append(UNKNOWN)
                     shares.append(0.0)
