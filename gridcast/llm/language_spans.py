@@ -71,7 +71,7 @@ class LanguageModel:
 
     def word_scores(self, words: Words) -> np.ndarray:
         total = np.zeros((len(words.starts), len(self.languages)), np.float32)
-        if not len(total):
+        if not total.size:
             return total
         edges = np.stack((words.starts, words.ends + 1), axis=1).ravel()
         per_byte = np.zeros((len(words.data) + 2, total.shape[1]), np.float32)

@@ -35,15 +35,14 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     list_ends and positions (32-bit gaps), which are the posting lists end to
     end. Positions count words through the segment and skip one number between
     documents, so no phrase runs from one document into the next. Null and
-    empty texts are kept as documents without words. The table can be written
-    as Parquet and searched for other phrases later.
+    empty texts are kept as documents without words. The table is stored in the
+    checkpoint folder; written as Parquet it can be searched in later sessions.
     """
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(
-        _index_segments, f"segment bigint, ids array<{id_type}>, n_words array<bigint>, terms binary, list_ends binary, positions binary"
-    )
+    columns = f"segment bigint, ids array<{id_type}>, n_words array<bigint>, terms binary, list_ends binary, positions binary"
+    return cut_lineage(rows.mapInArrow(_index_segments, columns))
 
 
 def _index_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,8 +219,7 @@ def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
     Items with a null id count as hits but have no name to list. Ids may repeat;
     other columns of either table are ignored.
     """
-    index = cut_lineage(build_index(docs, id_col, text_col))
-    found = search_index(index, items.select("item_id", "text"))
+    found = search_index(build_index(docs, id_col, text_col), items.select("item_id", "text"))
     covered = F.expr("""aggregate(
         array_sort(matches), named_struct('reach', -1L, 'n', 0L),
         (a, m) -> named_struct(

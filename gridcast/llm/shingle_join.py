@@ -230,10 +230,9 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     )
     same_band = Window.partitionBy("band")
     gathered = (
-        classes.select("class", "id", F.explode("bands").alias("band"))
+        classes.select("class", F.explode("bands").alias("band"))
         .select(
             "class",
-            "id",
             F.count("*").over(same_band).alias("n"),
             F.expr("bit_xor(xxhash64(class)) over (partition by band)").alias("x"),
             F.expr("bit_xor(xxhash64(class, 1)) over (partition by band)").alias("y"),
@@ -247,10 +246,11 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
         gathered.withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)))
         .withColumn("gathering", F.concat_ws(":", "n", "x", "y", F.least("own", "other"), F.greatest("own", "other")))
-        .groupBy("class", "id")
+        .groupBy("class")
         .agg(F.collect_list("gathering").alias("gatherings"))
+        .join(classes.select("class", F.col("id").alias("first_id")), "class")
     )
-    texts = rows.join(tasks.withColumnRenamed("id", "first_id"), F.col("id").eqNullSafe(F.col("first_id")))
+    texts = rows.join(tasks, F.col("id").eqNullSafe(F.col("first_id")))
     members = (
         texts.select(F.explode("gatherings").alias("gathering"), "class", "text")
         .repartition("gathering")
