@@ -36,7 +36,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of copies and near copies."""
-    named = docs.select(F.struct("doc_id", _row_key().alias("key")).alias("name"), "text")
+    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", _row_key().alias("key"))
+    named = docs.select(name.alias("name"), "text")
     groups = shingle_join.near_duplicate_components(named, id_col="name")
     first = groups.where(F.col("id") == F.col("component_id")).select(F.col("id.key").alias("_key")).distinct()
     return docs.withColumn("_key", _row_key()).join(first, "_key").dropDuplicates(["_key"]).select(*docs.columns)
