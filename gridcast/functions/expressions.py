@@ -16,6 +16,14 @@ UNKNOWN_REF = "unknown"  # text given to a missing driver, team or circuit ref
 DECIMAL_NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
+def trimmed(c: str | Column) -> Column:
+    """Text without white space at either end, tabs and line ends included."""
+    return F.btrim(col_or_expr(c).cast("string"), F.lit(WHITE_SPACE))
+
+
 def col_or_expr(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -25,7 +33,7 @@ def lenient_number(c: str | Column, default: float | None = 0.0) -> Column:
 
     Empty, unparsable, NaN or infinite text gives ``default``. Signs are kept.
     """
-    text = F.trim(col_or_expr(c).cast("string"))
+    text = trimmed(c)
     value = F.when(text.rlike(DECIMAL_NUMBER_PATTERN), text.try_cast("double"))
     value = F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
     return F.coalesce(value, F.lit(default).cast("double")) if default is not None else value
@@ -33,13 +41,14 @@ def lenient_number(c: str | Column, default: float | None = 0.0) -> Column:
 
 def is_finite_number_text(c: str | Column) -> Column:
     """True when the trimmed text is a finite decimal number (null text is not)."""
-    text = F.trim(col_or_expr(c).cast("string"))
-    return F.coalesce(text.rlike(DECIMAL_NUMBER_PATTERN), F.lit(False))
+    text = trimmed(c)
+    number = F.when(text.rlike(DECIMAL_NUMBER_PATTERN), text.try_cast("double"))
+    return F.coalesce(F.abs(number) < F.lit(float("inf")), F.lit(False))
 
 
 def lenient_int(c: str | Column, default: int = 0) -> Column:
     """Parse text as a whole number; missing, empty or unparsable gives ``default``."""
-    text = F.trim(col_or_expr(c).cast("string"))
+    text = trimmed(c)
     return F.coalesce(_try_int(text), F.lit(default))
 
 

@@ -5,6 +5,10 @@ partition. Here rows are range-partitioned on the order keys instead; each
 range partition numbers its own rows, and a small table of per-partition
 counts (at most one row per partition and group) supplies the offsets. The
 result equals ``row_number()`` over the full order, computed in parallel.
+
+Range bounds come from a sample, so the partitioned rows are stored before they
+are read for ranks and again for counts: planned twice, they could be cut at
+different places.
 """
 
 from __future__ import annotations
@@ -12,11 +16,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridcast.session import cut_lineage
+
 _PID = "__range_pid"
 _LOCAL = "__local_rank"
 _OFFSET = "__offset"
 
 
+def _ranged(df: DataFrame, partitions: int, order: list[Column]) -> DataFrame:
+    return cut_lineage(df.repartitionByRange(partitions, *order).withColumn(_PID, F.spark_partition_id()))
+
+
 def global_row_number(
     df: DataFrame,
     order_by: list[Column | str],
@@ -33,9 +43,7 @@ def global_row_number(
     group_by = list(group_by or [])
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *[F.col(g) for g in group_by], *order_cols).withColumn(
-        _PID, F.spark_partition_id()
-    )
+    ranged = _ranged(df, n, [*[F.col(g) for g in group_by], *order_cols])
     local = ranged.withColumn(
         _LOCAL, F.row_number().over(Window.partitionBy(_PID, *group_by).orderBy(*order_cols))
     )
@@ -73,9 +81,7 @@ def running_totals(
     group_by = list(group_by or [])
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *[F.col(g) for g in group_by], *order_cols).withColumn(
-        _PID, F.spark_partition_id()
-    )
+    ranged = _ranged(df, n, [*[F.col(g) for g in group_by], *order_cols])
     w_local = Window.partitionBy(_PID, *group_by).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumns({f"__l_{c}": F.sum(c).over(w_local) for c in value_cols})
     totals = ranged.groupBy(_PID, *group_by).agg(*[F.sum(c).alias(f"__t_{c}") for c in value_cols])
