@@ -91,6 +91,8 @@ def fit_walk_forward(rows: DataFrame, max_iter: int = 50, tol: float = 1e-8) ->
         coef = {int(r["group"]): list(r["beta"]) for r in new}
         if worst < tol:
             break
+    else:
+        raise RuntimeError(f"the season models still change by {worst:g} after {max_iter} steps")
     # Ridge for positions: per-year sums, accumulated over earlier years.
     sums = {r["year"]: np.asarray(r["stats"]) for r in data.mapInPandas(_position_partials, "year int, stats array<double>")
             .groupBy("year").applyInPandas(_sum_stats, "year int, stats array<double>").collect()}

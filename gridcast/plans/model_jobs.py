@@ -13,12 +13,13 @@ import os
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridcast.operators import metrics as M
 from gridcast.operators import models as MD
 from gridcast.operators import scores as S
+from gridcast.operators.inputs import accepted_lines
 from gridcast.operators.sampling import assign_folds
 from gridcast.plans.serving_jobs import serving_features
 from gridcast.plans.scoring_jobs import race_inputs
@@ -56,13 +57,13 @@ def _test_rows(t: FittedTraining) -> DataFrame:
 
 def fit_race_win_models(rows: DataFrame, eligibility: DataFrame, key: str = "raceName") -> DataFrame:
     """One logistic win model per race name with a win model, on all of its rows."""
-    ok = eligibility.filter("win_model").select(F.col("raceName").alias(key))
+    ok = eligibility.filter("win_model").select(key)
     data = rows.join(ok, key, "left_semi").select(key, "features", "target")
     return MD.fit_group_logistic(MD.group_class_weights(data, key), group=key)
 
 
 def fit_race_position_models(rows: DataFrame, eligibility: DataFrame, settings: MD.ForestSettings, key: str = "raceName") -> DataFrame:
-    ok = eligibility.filter("position_model").select(F.col("raceName").alias(key))
+    ok = eligibility.filter("position_model").select(key)
     data = rows.join(ok, key, "left_semi")
     return MD.fit_group_forests(data, group=key, key="resultId", settings=settings)
 
@@ -71,7 +72,7 @@ def train_all(spark: SparkSession, data_dir: str, settings: TrainingSettings = T
     from gridcast.session import cut_lineage
 
     t = fit_training(spark, data_dir)
-    elig = group_eligibility_of(t.rows, settings.min_group_rows)
+    elig = group_eligibility_of(t.rows, settings.min_group_rows, settings.model_key)
     win = MD.fit_win_booster(_train_rows(t), settings.win)
     pos = MD.fit_position_booster(_train_rows(t), settings.position)
     race_win = cut_lineage(fit_race_win_models(t.rows, elig, settings.model_key))
@@ -139,7 +140,7 @@ def routed_scores(models: TrainedModels, features: DataFrame, key: str = "row_ke
     race name uses the global models.
     """
     mk = models.settings.model_key
-    el = models.eligibility.select(F.col("raceName").alias("_name"), "win_model", "position_model")
+    el = models.eligibility.select(F.col(mk).alias("_name"), "win_model", "position_model")
     f = features.join(el, features[mk] == el["_name"], "left").drop("_name")
     f = f.withColumns(
         {
@@ -163,7 +164,7 @@ def routed_scores(models: TrainedModels, features: DataFrame, key: str = "row_ke
 def _line_features(models: TrainedModels, lines: DataFrame) -> DataFrame:
     t = models.training
     feats = serving_features(lines, t.vocab, t.scaler)
-    return feats.withColumn("row_key", F.xxhash64("input_file", "line_no"))
+    return feats.withColumn("row_key", F.to_json(F.struct("input_file", "line_no")))
 
 
 def routed_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,9 +189,12 @@ def predict_lines(models: TrainedModels, lines: DataFrame) -> DataFrame:
 
 
 def predict_races(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """Score every landed entry list; normalised win probabilities, positions and ranks per file."""
+    """Score every landed entry list; normalised win probabilities, positions and ranks per file.
+
+    Files in which a line lacks a required value are rejected whole, as the scan of entry lists reports them.
+    """
     models = train_all(spark, data_dir)
-    preds = predict_lines(models, race_inputs(spark, data_dir))
+    preds = predict_lines(models, accepted_lines(race_inputs(spark, data_dir)))
     if output_path:
         write_predictions(preds, output_path)
     cols = ["input_file", "line_no", "season", "year", "round", "raceName", "driverRef", "driverId", "constructorRef", "constructorId",
@@ -200,13 +204,18 @@ def predict_races(spark: SparkSession, data_dir: str, output_path: str | None =
     return preds.select(*cols)
 
 
-def full_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load history, train all models, build inputs for each series' next race and predict them."""
+def full_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, targets: DataFrame | None = None, as_of: Column | None = None
+) -> DataFrame:
+    """Load history, train all models, build inputs for the races wanted and predict them.
+
+    ``targets`` (series, season, round) names the races as of a time; without it each series' next race is taken.
+    """
     from gridcast.plans import entry_jobs as EJ
     from gridcast.sources.writers import write_race_inputs
 
     models = train_all(spark, data_dir)
-    inputs = EJ.next_race_candidates(spark, data_dir)
+    inputs = EJ.next_race_candidates(spark, data_dir) if targets is None else EJ.requested_round_inputs(spark, data_dir, targets, as_of)
     lines = inputs.withColumns(
         {
             "input_file": F.concat_ws("/", "series", F.col("season").cast("string"), F.col("round").cast("string")),

@@ -155,9 +155,9 @@ def assign_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return add_folds(train).select("resultId", "win_fold", "position_fold")
 
 
-def group_eligibility_of(rows: DataFrame, min_rows: int = MIN_GROUP_ROWS) -> DataFrame:
-    """Per race name: rows, winners, and whether it gets its own position and win models."""
-    g = rows.filter(F.col("raceName").isNotNull()).groupBy("raceName").agg(
+def group_eligibility_of(rows: DataFrame, min_rows: int = MIN_GROUP_ROWS, key: str = "raceName") -> DataFrame:
+    """Per race name (or other ``key``): rows, winners, and whether it gets its own position and win models."""
+    g = rows.filter(F.col(key).isNotNull()).groupBy(key).agg(
         F.count(F.lit(1)).alias("rows"), F.sum("target").cast("long").alias("winners")
     )
     return g.withColumns(
