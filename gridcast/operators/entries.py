@@ -318,9 +318,8 @@ def next_race(calendar: DataFrame, as_of: Column) -> DataFrame:
 
 
 def raise_unresolved(unresolved: DataFrame, what: str) -> None:
-    """Raise one error naming the unresolved targets (at most 100 are listed)."""
-    rows = unresolved.select(*TARGET_KEYS).distinct().orderBy(*TARGET_KEYS).limit(101).collect()
+    """Raise one error naming all unresolved targets."""
+    rows = unresolved.select(*TARGET_KEYS).distinct().orderBy(*TARGET_KEYS).collect()
     if rows:
-        names = ", ".join(f"{r['series']} {r['season']} round {r['round']}" for r in rows[:100])
-        more = " and more" if len(rows) > 100 else ""
-        raise ValueError(f"{what}: {names}{more}")
+        names = ", ".join(f"{r['series']} {r['season']} round {r['round']}" for r in rows)
+        raise ValueError(f"{what}: {names}")

@@ -169,9 +169,17 @@ def flatten_qualifying(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.flatten_qualifying(payloads(spark, data_dir))
 
 
-def flatten_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scheduled races of every landed calendar, ordered by round within each series and season."""
-    return P.flatten_calendar(payloads(spark, data_dir)).orderBy("series", "season", "round")
+def flatten_calendar(spark: SparkSession, data_dir: str, requests: DataFrame | None = None) -> DataFrame:
+    """Scheduled races of every landed calendar, ordered by round within each series and season.
+
+    With ``requests`` (series, season) only those seasons are returned, and one
+    without races is an error.
+    """
+    calendar = P.flatten_calendar(payloads(spark, data_dir))
+    if requests is not None:
+        P.require_calendar(calendar, requests)
+        calendar = calendar.join(requests.select("series", "season").distinct(), ["series", "season"], "left_semi")
+    return calendar.orderBy("series", "season", "round")
 
 
 def history_before_round(spark: SparkSession, data_dir: str, targets: DataFrame | None = None) -> DataFrame:

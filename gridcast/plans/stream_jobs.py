@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from gridcast.plans.payload_jobs import INGEST_PAYLOADS_SQL, PAYLOAD_CTE
-from gridcast.session import ensure_checkpoint_dir
+from gridcast.session import ensure_checkpoint_dir, is_folder, table_path
 from gridcast.streaming import payload_stream as PS
 
 # The stream's final tables equal the batch ingest of the whole payload table.
@@ -23,7 +23,10 @@ FROM ingested WHERE driverRef IS NOT NULL GROUP BY ALL
 
 def _run(spark: SparkSession, data_dir: str, root: str | None) -> str:
     base = root or os.path.join(ensure_checkpoint_dir(spark), f"payload-stream-{uuid.uuid4().hex}")
-    PS.run_ingest(spark, data_dir, os.path.join(base, "tables"), os.path.join(base, "progress"), glob="api_payloads.parquet")
+    # The table is a folder of part files or, when small, a single file.
+    table = table_path(data_dir, "api_payloads")
+    source, files = (table, "*.parquet") if is_folder(spark, table) else (data_dir, os.path.basename(table))
+    PS.run_ingest(spark, source, os.path.join(base, "tables"), os.path.join(base, "progress"), glob=files)
     return os.path.join(base, "tables")
 
 

@@ -39,11 +39,9 @@ def build_session(
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, creating a scratch one only when none is set.
+    """Return the session's checkpoint folder: ``spark.checkpoint.dir``, else a folder under the warehouse.
 
-    On a cluster the folder named by ``spark.checkpoint.dir`` must be shared
-    storage and is used as given; a scratch folder is made only for local runs
-    and tests where the setting is absent.
+    Both are storage that all executors share on a cluster.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     current = spark.sparkContext.getCheckpointDir()
@@ -52,10 +50,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return configured
-    scratch = tempfile.mkdtemp(prefix="gridcast-ckpt-")
-    spark.sparkContext.setCheckpointDir(scratch)
-    spark.conf.set("spark.checkpoint.dir", scratch)
-    return scratch
+    shared = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    spark.sparkContext.setCheckpointDir(shared)
+    return shared
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -113,6 +110,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when it does not exist)."""
     fs, p = _fs_path(spark, path)

@@ -120,7 +120,12 @@ def spread_for_parsing(payloads: DataFrame) -> DataFrame:
 
 
 def parse_payloads(payloads: DataFrame, kind: str | None = None) -> DataFrame:
-    """Parse bodies; adds struct ``j`` and boolean ``valid``."""
+    """Parse bodies; adds struct ``j`` and boolean ``valid``.
+
+    A body is valid if it is one JSON value and nothing else. ``from_json``
+    alone would accept text after the value, so the body is also counted as the
+    only element of an array. A valid body without races is an empty page.
+    """
     p = payloads if kind is None else payloads.filter(F.col("kind") == kind)
     p = spread_for_parsing(p)
     parsed = p.select(
@@ -131,10 +136,11 @@ def parse_payloads(payloads: DataFrame, kind: str | None = None) -> DataFrame:
         F.col("round").alias("req_round"),
         "request_url",
         "fetched_at",
-        F.from_json("body", PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"}).alias("j"),
+        F.from_json("body", PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"}).alias("j"),
+        F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))).alias("_values"),
     )
-    valid = F.col("j").isNotNull() & F.col("j._corrupt").isNull() & F.col("j.MRData").isNotNull()
-    return parsed.withColumn("valid", valid)
+    valid = (F.col("_values") == 1) & F.col("j").isNotNull() & F.col("j._corrupt").isNull()
+    return parsed.withColumn("valid", F.coalesce(valid, F.lit(False))).drop("_values")
 
 
 def quarantine(payloads: DataFrame, kind: str | None = None) -> DataFrame:
@@ -293,6 +299,6 @@ def require_calendar(calendar: DataFrame, requests: DataFrame) -> None:
     missing = requests.select("series", "season").distinct().join(
         calendar.select("series", "season").distinct(), ["series", "season"], "left_anti"
     )
-    bad = [f"{r['series']} {r['season']}" for r in missing.limit(50).collect()]
+    bad = [f"{r['series']} {r['season']}" for r in missing.orderBy("series", "season").collect()]
     if bad:
         raise ValueError("no races in the calendar for: " + ", ".join(bad))

@@ -128,7 +128,7 @@ def read_standings(spark: SparkSession, out_root: str) -> DataFrame:
         return spark.createDataFrame([], "series string, season int, driverRef string, points double, wins bigint, entries bigint")
     log = spark.read.parquet(path)
     latest = log.groupBy("series", "season").agg(F.max("batch").alias("batch"))
-    return log.join(latest, ["series", "season", "batch"]).select(*STANDING_KEYS, "points", "wins", "entries")
+    return log.join(latest, ["series", "season", "batch"]).where("driverRef is not null").select(*STANDING_KEYS, "points", "wins", "entries")
 
 
 def _write_batch(out_root: str):
@@ -139,13 +139,18 @@ def _write_batch(out_root: str):
             os.path.join(out_root, "pages", f"batch={batch_id}")
         )
         requests = updates.select("series", "req_season").distinct()
-        touched = _explode_pages(updates).select("series", "season").distinct()
+        # Seasons of the pages that this batch brings and of those that it replaces.
+        log = spark.read.parquet(os.path.join(out_root, "pages")).join(requests, ["series", "req_season"], "left_semi")
+        replaced = log.join(updates.select("request_url").distinct(), "request_url", "left_semi")
+        touched = _explode_pages(replaced).select("series", "season").distinct()
         # Pages of other requests may belong to a touched season, so its standings are recomputed
         # from all current rows of that season (read from the touched partitions only); other
         # seasons keep their earlier standings.
         current = read_ingested(spark, out_root, requests)
         affected = current.join(touched, ["series", "season"], "left_semi")
-        standings_of(affected).write.mode("overwrite").parquet(
+        # A row without a driver stands for each season, so that one left empty replaces its earlier standings.
+        marks = touched.select("series", "season", F.lit(None).cast("string").alias("driverRef"))
+        standings_of(affected).unionByName(marks, allowMissingColumns=True).write.mode("overwrite").parquet(
             os.path.join(out_root, "standings", f"batch={batch_id}")
         )
 

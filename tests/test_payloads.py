@@ -120,3 +120,14 @@ def test_errors_name_every_unresolved_target(spark):
         EJ.requested_round_inputs_of(calendar, results, qual, *dims, asked, as_of)
     ok = EJ.requested_round_inputs_of(calendar, results, qual, *dims, asked.filter("season = 2025"), as_of).collect()
     assert [(r["round"], r["requested_round"], r["entry_source"], r["driverId"], r["grid"]) for r in ok] == [(2, 2, "carried", 2, 0.0)]
+
+
+def test_only_one_whole_json_value_is_valid(spark):
+    # Made-up bodies: cut off, followed by text, in single quotes, and valid without any races.
+    whole = _body([_race(1, results=[])])
+    bodies = [whole, whole[:-4], whole + " trailing", whole.replace('"', "'"), '{"note": "nothing here"}', "", None]
+    rows = [(k, "results", "s", 2025, None, f"u{k}", None, body) for k, body in enumerate(bodies)]
+    frame = spark.createDataFrame(
+        rows, "payload_id long, kind string, series string, season int, round int, request_url string, fetched_at timestamp_ntz, body string"
+    )
+    assert {r["payload_id"] for r in P.quarantine(frame).collect()} == {1, 2, 3, 5, 6}

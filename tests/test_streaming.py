@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from gridcast.plans import stream_jobs
 from gridcast.sources import payloads as P
-from gridcast.sources.tables import read_table
+from gridcast.sources.tables import API_PAYLOADS, read_table
 from gridcast.streaming import payload_stream as PS
 
 from .conftest import rows_of_spark
@@ -48,3 +51,27 @@ def test_stop_and_restart_gives_the_batch_result(spark, odd_dir):
         assert stand[(r["series"], r["season"], r["driverRef"])] == (r["points"], r["wins"], r["entries"])
     quarantined = {r["payload_id"] for r in spark.read.parquet(os.path.join(out, "quarantine")).collect()}
     assert quarantined == {r["payload_id"] for r in P.quarantine(payloads).collect()}
+
+
+def _page(payload_id: int, day: int, points: list[str]) -> tuple:
+    """A made-up results page of one race, fetched on a day of March 2025."""
+    results = [{"position": "1", "grid": "1", "points": p, "Driver": {"driverId": "d"}} for p in points]
+    races = [{"season": "2025", "round": "1", "raceName": "r", "Results": results}] if points else []
+    body = json.dumps({"MRData": {"offset": "0", "RaceTable": {"Races": races}}})
+    return payload_id, "results", "s", 2025, None, "u", datetime(2025, 3, day), body
+
+
+def test_later_empty_fetch_clears_the_standings(spark):
+    run = tempfile.mkdtemp(prefix="run-stream-")
+    landing, out, progress = (os.path.join(run, x) for x in ("landing", "tables", "progress"))
+    for page, left in ((_page(1, 1, ["25"]), 1), (_page(2, 2, []), 0)):
+        spark.createDataFrame([page], API_PAYLOADS).write.mode("append").parquet(landing)
+        PS.run_ingest(spark, landing, out, progress)
+        assert PS.read_standings(spark, out).count() == left
+
+
+def test_table_may_be_a_folder_of_part_files(spark, sf_dir):
+    folder = tempfile.mkdtemp(prefix="run-table-")
+    payloads = read_table(spark, sf_dir, "api_payloads")
+    payloads.repartition(3).write.parquet(os.path.join(folder, "api_payloads.parquet"))
+    assert stream_jobs.stream_payload_ingest(spark, folder).count() == P.ingest_results(payloads).count() > 0
