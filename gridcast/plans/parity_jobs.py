@@ -11,8 +11,6 @@ and a missing payload position counts as 0.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -55,16 +53,16 @@ def feature_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_parity(spark: SparkSession, data_dir: str, tolerance: float = 1e-9) -> DataFrame:
     """Per feature: matched entrants, entrants with equal values, and the largest difference."""
     pairs = feature_pairs(spark, data_dir)
-    parts = []
+    lines = []
     for f in COMPARED:
         diff = F.abs(F.col(f + "_serving") - F.col(f + "_training"))
-        parts.append(
-            pairs.agg(
+        lines.append(
+            F.struct(
                 F.lit(f).alias("feature"),
-                F.count(F.lit(1)).alias("entrants"),
+                F.count("*").alias("entrants"),
                 F.count_if(diff <= tolerance).alias("equal"),
                 F.max(diff).alias("max_abs_diff"),
             )
         )
-    out = reduce(lambda a, b: a.unionByName(b), parts)
+    out = pairs.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
     return out.withColumn("share_equal", F.when(F.col("entrants") > 0, F.col("equal") / F.col("entrants")))

@@ -344,10 +344,7 @@ def position_mae(spark: SparkSession, data_dir: str) -> DataFrame:
 def backtest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series: rows, accuracy, ROC-AUC and position error of earlier scoring runs on run races."""
     rows = scored_rows(spark, data_dir)
-    acc = M.accuracy(rows, "raw_win_probability", "target", ["series"])
-    auc = M.roc_auc(rows, "raw_win_probability", "target", ["series"]).select("series", "roc_auc")
-    mae = M.mean_absolute_error(rows, "predicted_position", "positionOrder", ["series"]).select("series", "mae")
-    return acc.join(auc, "series").join(mae, "series").select("series", "rows", "accuracy", "roc_auc", "mae")
+    return M.scoring_summary(rows, "raw_win_probability", "target", "predicted_position", "positionOrder", ["series"])
 
 
 def scan_race_inputs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -194,10 +194,13 @@ def fit_training(spark: SparkSession, data_dir: str, history: DataFrame | None =
     vocab = cut_lineage(vocab)
     coded = cut_lineage(rows)
     stats = fit_scaler(coded)
-    split = add_split(coded)
-    train_w = add_weights(split.filter(~F.col("is_test")).select("resultId", "target")).select("resultId", "weight")
-    full = apply_scaler(split, stats).join(train_w, "resultId", "left")
-    return FittedTraining(cut_lineage(full), vocab, stats)
+    split = cut_lineage(apply_scaler(add_split(coded), stats))
+    # One row per class.
+    sizes = {r["target"]: r["count"] for r in split.filter(~F.col("is_test")).groupBy("target").count().collect()}
+    weight = F.lit(None).cast("double")
+    for label, size in sizes.items():
+        weight = F.when(F.col("target") == label, sum(sizes.values()) / (len(sizes) * size)).otherwise(weight)
+    return FittedTraining(split.withColumn("weight", F.when(~F.col("is_test"), weight)), vocab, stats)
 
 
 def write_training(fitted: FittedTraining, out_dir: str) -> dict[str, str]:

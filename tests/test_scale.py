@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gridcast.functions.expressions import is_finite_number_text, lenient_number
 from gridcast.operators.encoding import extend_vocabulary
-from gridcast.operators.metrics import roc_auc
+from gridcast.operators.metrics import accuracy, mean_absolute_error, roc_auc, roc_auc_binned, scoring_summary
 from gridcast.operators.ordinal import global_row_number, running_totals
 
 
@@ -40,6 +40,39 @@ def test_roc_auc_of_many_distinct_scores(spark):
     assert abs(roc_auc(rows, "score", "target").head()["roc_auc"] - expected) < 1e-9
 
 
+def test_outlying_score_does_not_spoil_the_binned_roc_auc(spark):
+    rng = np.random.default_rng(2)
+    target = rng.random(20_000) < 0.1
+    score = np.round(rng.random(20_000) + 0.3 * target, 4)
+    score[0] = 1e7
+    rows = spark.createDataFrame(pd.DataFrame({"score": score, "target": target.astype(int)}))
+    exact, binned = (f(rows, "score", "target").head()["roc_auc"] for f in (roc_auc, roc_auc_binned))
+    assert abs(exact - binned) < 0.002
+
+
+def test_summary_equals_the_single_metrics(spark):
+    rng = np.random.default_rng(3)
+    rows = spark.createDataFrame(
+        pd.DataFrame(
+            {
+                "g": rng.integers(0, 3, 5_000),
+                "score": np.round(rng.random(5_000), 2),
+                "target": rng.integers(0, 2, 5_000),
+                "said": rng.random(5_000),
+                "place": rng.integers(1, 20, 5_000),
+            }
+        )
+    )
+    found = scoring_summary(rows, "score", "target", "said", "place", ["g"]).toPandas().set_index("g")
+    for other in (
+        accuracy(rows, "score", "target", ["g"]),
+        roc_auc(rows, "score", "target", ["g"]).select("g", "roc_auc"),
+        mean_absolute_error(rows, "said", "place", ["g"]),
+    ):
+        for g, row in other.toPandas().set_index("g").iterrows():
+            assert np.allclose(row, found.loc[g, row.index])
+
+
 def test_resorted_vocabulary_has_distinct_codes(spark):
     refs = spark.range(110_000).select(F.lit("driver").alias("kind"), F.sha2(F.col("id").cast("string"), 256).alias("value"))
     old = refs.limit(10).withColumn("code", F.monotonically_increasing_id().cast("int"))

@@ -34,6 +34,24 @@ def test_upsert_is_idempotent_and_order_free(spark, odd_dir):
     assert once.count() == once.select(*[F.coalesce(F.col(k).cast("string"), F.lit("<null>")) for k in keys]).distinct().count()
 
 
+def test_upsert_rewrites_only_touched_seasons(spark, odd_dir):
+    incoming = P.flatten_results(read_table(spark, odd_dir, "api_payloads"), with_fetched_at=True)
+    root = os.path.join(tempfile.mkdtemp(prefix="run-upsert-"), "results")
+    before = rows_of_spark(U.merge_into(spark, root, incoming))
+    one = incoming.select("series", "season").orderBy("series", "season").head()
+    later = incoming.filter((F.col("series") == one.series) & (F.col("season") == one.season)).withColumns(
+        {"points": F.col("points") + 1, "payload_id": F.col("payload_id") + 1_000_000, "fetched_at": F.lit("2100-01-01").cast("timestamp_ntz")}
+    )
+    after = U.merge_into(spark, root, later)
+    assert len([d for d in os.listdir(os.path.join(root, "version=1")) if d.startswith("season_key=")]) == 1
+    same = {r for r in before if r[:2] != (one.series, one.season)}
+    assert same == {r for r in rows_of_spark(after) if r[:2] != (one.series, one.season)}
+    assert after.count() == len(before)
+    assert after.filter("payload_id >= 1000000").count() == len(before) - len(same)
+    nothing = U.merge_into(spark, root, later.limit(0))
+    assert sorted(rows_of_spark(nothing), key=str) == sorted(rows_of_spark(after), key=str)
+
+
 def test_calendar_check_names_missing_seasons(spark, sf_dir):
     cal = P.flatten_calendar(read_table(spark, sf_dir, "api_payloads"))
     asked = spark.createDataFrame([("nope", 2025)], "series string, season int")
