@@ -21,9 +21,12 @@ from gridcast.operators import models as MD
 from gridcast.operators import scores as S
 from gridcast.operators.inputs import accepted_lines
 from gridcast.operators.sampling import assign_folds
+from gridcast.operators.tuning import SearchResult
+from gridcast.operators.tuning import random_search as search_settings
 from gridcast.plans.serving_jobs import serving_features
 from gridcast.plans.scoring_jobs import race_inputs
 from gridcast.plans.training_jobs import FittedTraining, fit_training, group_eligibility_of
+from gridcast.session import cut_lineage
 from gridcast.sources.writers import write_predictions
 
 
@@ -69,8 +72,6 @@ def fit_race_position_models(rows: DataFrame, eligibility: DataFrame, settings:
 
 
 def train_all(spark: SparkSession, data_dir: str, settings: TrainingSettings = TrainingSettings()) -> TrainedModels:
-    from gridcast.session import cut_lineage
-
     t = fit_training(spark, data_dir)
     elig = group_eligibility_of(t.rows, settings.min_group_rows, settings.model_key)
     win = MD.fit_win_booster(_train_rows(t), settings.win)
@@ -109,22 +110,26 @@ def race_position_models(spark: SparkSession, data_dir: str, settings: MD.Forest
 def evaluation(models: TrainedModels) -> DataFrame:
     """Accuracy and ROC-AUC of the win booster on train and test, test position error, class report."""
     t = models.training
-    parts = []
-    for split, rows in (("train", _train_rows(t)), ("test", _test_rows(t))):
-        scored = MD.score_win_booster(models.win_booster, rows)
-        acc = M.accuracy(scored, "win_probability", "target").select(F.lit("accuracy").alias("metric"), F.col("accuracy").alias("value"))
-        auc = M.roc_auc(scored, "win_probability", "target").select(F.lit("roc_auc").alias("metric"), F.col("roc_auc").alias("value"))
-        parts += [x.select(F.lit("global_win").alias("model"), F.lit(split).alias("split"), "metric", "value") for x in (acc, auc)]
-        if split == "test":
-            rep = M.classification_report(scored, "win_probability", "target")
-            for m in ("precision", "recall", "f_score"):
-                parts.append(rep.select(F.lit("global_win").alias("model"), F.lit("test").alias("split"), F.concat(F.lit(m + " "), F.col("label")).alias("metric"), F.col(m).alias("value")))
-            parts.append(rep.select(F.lit("global_win").alias("model"), F.lit("test").alias("split"), F.concat(F.lit("support "), F.col("label")).alias("metric"), F.col("support").cast("double").alias("value")))
-    pos = MD.score_position_booster(models.position_booster, _test_rows(t))
-    mae = M.mean_absolute_error(pos, "predicted_position", "finish_position")
-    parts.append(mae.select(F.lit("global_position").alias("model"), F.lit("test").alias("split"), F.lit("mae").alias("metric"), F.col("mae").alias("value")))
-    parts.append(models.race_win.agg(F.count(F.lit(1)).cast("double").alias("value")).select(F.lit("race_win").alias("model"), F.lit("all").alias("split"), F.lit("models").alias("metric"), "value"))
-    parts.append(models.race_trees.agg(F.count_distinct(models.settings.model_key).cast("double").alias("value")).select(F.lit("race_position").alias("model"), F.lit("all").alias("split"), F.lit("models").alias("metric"), "value"))
+    scored = MD.score_position_booster(models.position_booster, MD.score_win_booster(models.win_booster, t.rows))
+    scored = cut_lineage(scored.select("is_test", "target", "finish_position", "win_probability", "predicted_position"))
+    test = scored.filter("is_test")
+    split = F.when(F.col("is_test"), "test").otherwise("train").alias("split")
+    by_split = M.scoring_summary(scored, "win_probability", "target", "predicted_position", "finish_position", ["is_test"])
+    report = M.classification_report(test, "win_probability", "target")
+    measures = [
+        F.struct(F.concat_ws(" ", F.lit(m), "label").alias("metric"), F.col(m).cast("double").alias("value"))
+        for m in ("precision", "recall", "f_score", "support")
+    ]
+    own_win = models.race_win.agg(F.count("*").cast("double").alias("value"))
+    own_position = models.race_trees.agg(F.count_distinct(models.settings.model_key).cast("double").alias("value"))
+    win = F.lit("global_win").alias("model")
+    parts = [
+        by_split.select(win, split, F.stack(F.lit(2), F.lit("accuracy"), "accuracy", F.lit("roc_auc"), "roc_auc").alias("metric", "value")),
+        report.select(win, F.lit("test").alias("split"), F.inline(F.array(*measures))),
+        by_split.filter("is_test").select(F.lit("global_position").alias("model"), split, F.lit("mae").alias("metric"), F.col("mae").alias("value")),
+        own_win.select(F.lit("race_win").alias("model"), F.lit("all").alias("split"), F.lit("models").alias("metric"), "value"),
+        own_position.select(F.lit("race_position").alias("model"), F.lit("all").alias("split"), F.lit("models").alias("metric"), "value"),
+    ]
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
@@ -148,11 +153,11 @@ def routed_scores(models: TrainedModels, features: DataFrame, key: str = "row_ke
             "position_source": F.when(F.coalesce(F.col("position_model"), F.lit(False)), "race").otherwise("global"),
         }
     ).drop("win_model", "position_model")
-    g_win = MD.score_win_booster(models.win_booster, f.select(key, "features")).select(key, F.col("win_probability").alias("_gw"))
-    g_pos = MD.score_position_booster(models.position_booster, f.select(key, "features")).select(key, F.col("predicted_position").alias("_gp"))
-    r_win = MD.score_group_logistic(f.filter(F.col("win_source") == "race").select(key, mk, "features"), models.race_win, mk).select(key, F.col("raw_win_probability").alias("_rw"))
-    r_pos = MD.score_group_forests(f.filter(F.col("position_source") == "race").select(key, mk, "features"), models.race_trees, mk, key).select(key, F.col("predicted_position").alias("_rp"))
-    out = f.join(g_win, key, "left").join(g_pos, key, "left").join(r_win, key, "left").join(r_pos, key, "left")
+    f = MD.score_win_booster(models.win_booster, f, "_gw")
+    f = MD.score_position_booster(models.position_booster, f, "_gp")
+    f = MD.score_group_logistic(f, models.race_win, mk, "_rw")
+    own_forest = f.filter(F.col("position_source") == "race")
+    out = f.join(MD.score_group_forests(own_forest, models.race_trees, mk, key, "_rp"), key, "left")
     return out.withColumns(
         {
             "raw_win_probability": F.when(F.col("win_source") == "race", F.col("_rw")).otherwise(F.col("_gw")),
@@ -235,15 +240,24 @@ def full_run(
                         "win_source", "position_source")
 
 
+def _search_both(spark: SparkSession, data_dir: str, n_iter: int, folds: int) -> tuple[SearchResult, SearchResult]:
+    train = cut_lineage(assign_folds(_train_rows(fit_training(spark, data_dir))))
+    return (
+        search_settings(train, "win", "win_fold", n_iter=n_iter, folds=folds),
+        search_settings(train, "position", "position_fold", n_iter=n_iter, folds=folds, weight=None),
+    )
+
+
 def random_search(spark: SparkSession, data_dir: str, n_iter: int = 20, folds: int = 3) -> DataFrame:
     """Tune both global models: sampled settings, k-fold scores, the best refitted; one row per candidate."""
-    from gridcast.operators.tuning import random_search as search
+    win, position = _search_both(spark, data_dir, n_iter, folds)
+    return win.table.unionByName(position.table)
 
-    t = fit_training(spark, data_dir)
-    train = assign_folds(_train_rows(t))
-    win = search(train, "win", "win_fold", n_iter=n_iter, folds=folds)
-    pos = search(train, "position", "position_fold", n_iter=n_iter, folds=folds, weight=None)
-    return win.table.unionByName(pos.table)
+
+def tuned_settings(spark: SparkSession, data_dir: str, n_iter: int = 20, folds: int = 3) -> TrainingSettings:
+    """Settings for :func:`train_all` with the winners of a random search in both global models."""
+    win, position = _search_both(spark, data_dir, n_iter, folds)
+    return TrainingSettings(win=win.best_settings, position=position.best_settings)
 
 
 def walk_forward_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,8 +278,6 @@ def walk_forward_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out metrics per season of the walk-forward back-test: rows, accuracy, ROC-AUC, MAE, top-1 hits."""
     scores = walk_forward_scores(spark, data_dir)
-    from gridcast.session import cut_lineage
-
     scores = cut_lineage(scores)
     acc = M.accuracy(scores, "raw_win_probability", "target", ["fold"])
     auc = M.roc_auc(scores, "raw_win_probability", "target", ["fold"]).select("fold", "roc_auc")
