@@ -11,8 +11,10 @@
    that survive are decided on the exact sets.
 4. Links between classes give the components.
 
-Gatherings above ``block_rows`` classes are cut into blocks and every pair of
-blocks becomes a task, so no task holds an unbounded group and no link is lost.
+Gatherings above ``block_rows`` classes are cut into blocks, so no task holds an
+unbounded group. A few hubs of the gathering join every block, which connects a
+group of near copies without comparing all its pairs. Classes that are still
+apart from the gathering's main part afterwards meet all blocks, so no link is lost.
 """
 
 from __future__ import annotations
@@ -32,6 +34,8 @@ from gridcast.session import cut_lineage, ship_package
 SHINGLE_WORDS = 5
 BANDS, BAND_HASHES = 32, 3
 THRESHOLD = 80
+#: Classes of a large gathering, on average, that meet each of its blocks at first.
+HUBS = 16
 _FACTORS = mix(np.arange(1, SHINGLE_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
 _SEEDS = mix(np.arange(101, 101 + 2 * BANDS * BAND_HASHES, dtype=np.uint64)).astype(np.uint32).reshape(2, -1, 1)
 
@@ -177,11 +181,12 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("id"),
+                batch.column("unnamed"),
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([class_name(s) for s in sets], pa.binary()),
                 pa.array(bands, pa.list_(pa.int64())),
             ],
-            ["id", "n_shingles", "class", "bands"],
+            ["id", "unnamed", "n_shingles", "class", "bands"],
         )
 
 
@@ -208,6 +213,36 @@ def _join_gatherings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in found], pa.binary()) for k in (0, 1)], ["a", "b"])
 
 
+def _first_places(gathered: DataFrame) -> DataFrame:
+    """One block for each class of a gathering, and all blocks for its hubs: (class, gathering)."""
+    hub = F.pmod(F.xxhash64("class", F.lit("hub")), "n") < HUBS
+    blocks = F.when(hub, F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).otherwise(F.array("block"))
+    return gathered.select("class", "n", "x", "y", F.explode(blocks).alias("block")).select(
+        "class", F.concat_ws(":", "n", "x", "y", "block").alias("gathering")
+    )
+
+
+def _open_places(large: DataFrame, roots: DataFrame, block_rows: int) -> DataFrame:
+    """Tasks in which classes outside the main part of a large gathering meet all its classes: (class, gathering)."""
+    keys = ["n", "x", "y"]
+    rooted = large.join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
+    parts = rooted.groupBy(*keys, "root").agg(F.count("*").alias("size"))
+    main = parts.groupBy(*keys).agg(
+        F.max_by("root", F.struct("size", "root")).alias("main"),
+        F.ceil((F.sum("size") - F.max("size")) / block_rows).alias("others"),
+    )
+    # Rows of the grid are blocks of all classes, its columns are blocks of those outside the main part.
+    column = F.pmod(F.xxhash64("class", F.lit("other")), "others")
+    along = F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("others") - 1), lambda c: F.concat_ws(":", "block", c))
+    down = F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1), lambda r: F.concat_ws(":", r, column))
+    cells = F.when(F.col("root") == F.col("main"), along).otherwise(F.array_union(along, down))
+    return (
+        rooted.join(main.where("others > 0"), keys)
+        .select("class", *keys, F.explode(cells).alias("cell"))
+        .select("class", F.concat_ws(":", *keys, "cell").alias("gathering"))
+    )
+
+
 def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_rows: int = 4096) -> DataFrame:
     """Give every row of ``docs`` its set size and component: (id, n_shingles, component_id).
 
@@ -220,16 +255,20 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     spark = docs.sparkSession
     ship_package(spark)
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    # Rows without an id are told apart by their texts.
+    unnamed = F.when(F.col(id_col).isNull(), F.xxhash64(text_col)).alias("unnamed")
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), unnamed)
     id_type = rows.schema["id"].dataType.simpleString()
     sketches = cut_lineage(
-        rows.mapInArrow(_sketch, f"id {id_type}, n_shingles bigint, class binary, bands array<bigint>")
+        rows.mapInArrow(_sketch, f"id {id_type}, unnamed bigint, n_shingles bigint, class binary, bands array<bigint>")
     )
     classes = (
-        sketches.where("class is not null").groupBy("class").agg(F.min("id").alias("id"), F.first("bands").alias("bands"))
+        sketches.where("class is not null")
+        .groupBy("class")
+        .agg(F.min("id").alias("id"), F.when(F.min("id").isNull(), F.min("unnamed")).alias("unnamed"), F.first("bands").alias("bands"))
     )
     same_band = Window.partitionBy("band")
-    gathered = (
+    gathered = cut_lineage(
         classes.select("class", F.explode("bands").alias("band"))
         .select(
             "class",
@@ -240,24 +279,23 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
         .where("n > 1")
         .distinct()
     )
-    blocks = F.ceil(F.col("n") / block_rows)
-    own = F.pmod(F.xxhash64("class"), blocks)
-    tasks = (
-        gathered.withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)))
-        .withColumn("gathering", F.concat_ws(":", "n", "x", "y", F.least("own", "other"), F.greatest("own", "other")))
-        .groupBy("class")
-        .agg(F.collect_list("gathering").alias("gatherings"))
-        .join(classes.select("class", F.col("id").alias("first_id")), "class")
-    )
-    texts = rows.join(tasks, F.col("id").eqNullSafe(F.col("first_id")))
-    members = (
-        texts.select(F.explode("gatherings").alias("gathering"), "class", "text")
-        .repartition("gathering")
-        .sortWithinPartitions("gathering")
-    )
-    links = members.mapInArrow(_join_gatherings, "a binary, b binary")
+    gathered = gathered.withColumn("blocks", F.ceil(F.col("n") / block_rows)).withColumn("block", F.pmod(F.xxhash64("class"), "blocks"))
+
+    def links_within(places: DataFrame) -> DataFrame:
+        tasks = places.groupBy("class").agg(F.collect_list("gathering").alias("gatherings"))
+        tasks = tasks.join(classes.select("class", F.col("id").alias("first_id"), F.col("unnamed").alias("first_unnamed")), "class")
+        same_row = F.col("id").eqNullSafe(F.col("first_id")) & F.col("unnamed").eqNullSafe(F.col("first_unnamed"))
+        members = rows.join(tasks, same_row).select(F.explode("gatherings").alias("gathering"), "class", "text")
+        in_order = members.repartition("gathering").sortWithinPartitions("gathering")
+        return cut_lineage(in_order.mapInArrow(_join_gatherings, "a binary, b binary"))
+
+    links = links_within(_first_places(gathered))
     roots = connected_components(links)
+    large = gathered.where("blocks > 1")
+    if not large.isEmpty():
+        more = links_within(_open_places(large, roots, block_rows))
+        if not more.isEmpty():
+            roots = connected_components(links.unionByName(more))
     named = classes.select("class", "id").join(roots.withColumnRenamed("node", "class"), "class", "left")
     named = named.withColumn("root", F.coalesce("root", "class"))
     least = named.groupBy("root").agg(F.min("id").alias("component_id"))

@@ -77,6 +77,19 @@ def test_near_duplicates_match_all_pairs(docs, texts):
         assert Counter(map(tuple, found.collect())) == expected
 
 
+def test_large_gatherings_lose_no_link(spark, monkeypatch):
+    """A chain of texts of which only neighbours are similar stays whole when blocks first meet without hubs."""
+    rng = random.Random(8)
+    words, rows = prose(rng, 100, 5000).split(), []
+    for k in range(12):
+        words[7 * k] = f"new{k}"
+        rows.append((k, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(2)
+    monkeypatch.setattr(shingle_join, "HUBS", 0)
+    found = shingle_join.near_duplicate_components(docs, block_rows=3).collect()
+    assert sorted(map(tuple, found)) == [(k, 96, 0) for k in range(12)]
+
+
 def test_signature_tree_connects_what_all_pairs_connect():
     rng = np.random.default_rng(3)
     for _ in range(60):
