@@ -1,11 +1,12 @@
 """Mixing sources to target weights, in equal blocks of words handed out by the Sainte-Lague method.
 
 The words of a source are cut into shards and the shards into blocks of nearly
-equal size. Blocks are seats: they go to the sources, and within a source to
-its shards, by the highest quotients target / (2 * seats + 1). Each shard then
-takes a seeded choice of its blocks. All steps are joins, windows and
-aggregates; rows are never gathered by source alone, so one large source is
-spread over many tasks.
+equal size. The size of a block follows that of its source, so a small source
+is cut as finely as a large one, however large the corpus is. Seats go to the
+highest quotients target / (2 * seats + 1): the words of the mix to the sources,
+and within a source its blocks to the shards. Each shard then takes a seeded
+choice of its blocks. All steps are joins, windows and aggregates; rows are
+never gathered by source alone, so one large source is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ from gridcast.session import cut_lineage
 WEIGHTS = (5.0, 2.0, 1.0)
 #: A source is repeated this many times at most.
 MAX_REPEATS = 3
-#: Blocks that the whole mix is made of; their size follows the size of the data.
-BLOCKS = 1 << 20
+#: Blocks into which an average shard of a source is cut; none is smaller than a word.
+BLOCKS = 1 << 12
 
 
 def source_targets(sources: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
@@ -108,20 +109,17 @@ def mix_sources(
     cells = cut_lineage(sized.groupBy("source_key", "shard").agg(F.sum("size").alias("cell_size")))
     targets = source_targets(cells.groupBy("source_key").agg(F.sum("cell_size").alias("source_size")), weights)
     everything = F.sum("source_size").over(Window.partitionBy())
-    seats = F.greatest(F.lit(1), F.least(everything, F.lit(blocks)))
-    quotas = highest_quotients(
-        targets.withColumn("block_size", F.greatest(F.lit(1.0), everything / seats)), seats, "target", [], ["source_key"]
-    ).withColumnRenamed("won", "source_blocks")
-    shares = highest_quotients(
-        cells.join(quotas, "source_key"), F.col("source_blocks"), "cell_size", ["source_key"], ["shard"]
-    )
-    # A shard's blocks, how often all of them are taken, and the run of blocks, from a seeded start, taken once more.
-    count = F.greatest(F.lit(1), F.round(F.col("cell_size") / F.col("block_size"))).cast("bigint")
+    quotas = highest_quotients(targets, everything, "target", [], ["source_key"]).withColumnRenamed("won", "quota")
+    block_size = F.greatest(F.lit(1.0), F.col("source_size") / (shards * blocks))
+    count = F.greatest(F.lit(1), F.round(F.col("cell_size") / block_size)).cast("bigint")
+    source_blocks = F.sum("count").over(Window.partitionBy("source_key"))
+    seats = F.round(source_blocks * (F.col("quota") / F.greatest("source_size", F.lit(1)))).cast("bigint")
+    shares = highest_quotients(cells.join(quotas, "source_key").withColumn("count", count), seats, "count", ["source_key"], ["shard"])
+    # How often all blocks of a shard are taken, and the run of blocks, from a seeded start, taken once more.
     won = F.least("won", MAX_REPEATS * F.col("count"))
     start = F.pmod(F.xxhash64(F.lit(seed), "source_key", "shard"), F.col("count"))
     shares = (
-        shares.withColumn("count", count)
-        .withColumn("rounds", F.floor(won / F.col("count")))
+        shares.withColumn("rounds", F.floor(won / F.col("count")))
         .withColumn("run", won % F.col("count"))
         .withColumn("start", start)
         .select("source_key", "shard", "cell_size", "count", "rounds", "run", "start", "source_size", "target")

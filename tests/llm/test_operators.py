@@ -191,6 +191,16 @@ def test_mix_reaches_targets_and_repeats_itself(spark):
     assert np.isclose(by_source.target[by_source.index.isna()], 3 * by_source["size"][by_source.index.isna()]).all()
 
 
+@pytest.mark.parametrize("blocks", [4, 1000])
+def test_small_sources_reach_their_targets_beside_a_large_one(spark, blocks):
+    sizes = {"a": (3000, 40), "b": (20, 40), "c": (30, 5)}
+    rows = [(k, "w " * words, source) for source, (n, words) in sizes.items() for k in range(n)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    found = source_mixing.mix_sources(docs, weights=(300.0, 3.0, 0.5), blocks=blocks).groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target"))
+    taken = {r.source: (r.taken, r.target) for r in found.collect()}
+    assert len(taken) == 3 and all(abs(words - target) <= 0.01 * target + 3 for words, target in taken.values()), taken
+
+
 def test_highest_quotients_give_all_seats(spark):
     rng = random.Random(6)
     claims = [(k, float(rng.randrange(1, 500))) for k in range(12)]
