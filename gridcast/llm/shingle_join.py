@@ -15,6 +15,9 @@ Gatherings above ``block_rows`` classes are cut into blocks, so no task holds an
 unbounded group. A few hubs of the gathering join every block, which connects a
 group of near copies without comparing all its pairs. Classes that are still
 apart from the gathering's main part afterwards meet all blocks, so no link is lost.
+
+Components need only enough links to connect them. ``near_duplicate_links`` counts
+all links of every document; there each block meets every other one.
 """
 
 from __future__ import annotations
@@ -113,8 +116,8 @@ class _Node:
         )
 
 
-def tree_links(sets: list[np.ndarray], threshold: int = THRESHOLD, leaf: int = 8) -> list[tuple[int, int]]:
-    """Pairs of similar sets that connect all sets connected by similarity (a spanning forest, not every pair).
+def tree_links(sets: list[np.ndarray], threshold: int = THRESHOLD, leaf: int = 8, every: bool = False) -> list[tuple[int, int]]:
+    """Pairs of similar sets that connect all sets connected by similarity: a spanning forest, or each pair if ``every`` is set.
 
     Similar means 100 * shared >= threshold * union. Empty sets are linked with nothing.
     """
@@ -141,7 +144,7 @@ def tree_links(sets: list[np.ndarray], threshold: int = THRESHOLD, leaf: int = 8
 
     def compare(a: int, b: int) -> None:
         small, large = sizes[a], sizes[b]
-        if 100 * min(small, large) < threshold * max(small, large) or links.root(a) == links.root(b):
+        if 100 * min(small, large) < threshold * max(small, large) or not every and links.root(a) == links.root(b):
             return
         shared = int(np.bitwise_count(bits[a] & bits[b]).sum())
         overlap = min(small, large, slack[a] + shared, slack[b] + shared)
@@ -156,7 +159,7 @@ def tree_links(sets: list[np.ndarray], threshold: int = THRESHOLD, leaf: int = 8
     pending = [(root := _Node(range(len(order)), bits, sizes, slack, leaf), root)]
     while pending:
         x, y = pending.pop()
-        part = one_part(x)
+        part = None if every else one_part(x)
         if part is not None and part == one_part(y):
             continue
         if x is not y and not may_link(x, y):
@@ -190,12 +193,12 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _join_gatherings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _join_gatherings(batches: Iterator[pa.RecordBatch], every: bool) -> Iterator[pa.RecordBatch]:
     """Rows arrive sorted by gathering; a gathering may continue in the next batch."""
 
     def links(members: dict[bytes, np.ndarray]) -> list[tuple[bytes, bytes]]:
         names = list(members)
-        return [(names[a], names[b]) for a, b in tree_links(list(members.values()))]
+        return [(names[a], names[b]) for a, b in tree_links(list(members.values()), every=every)]
 
     found: list[tuple[bytes, bytes]] = []
     current, members = None, {}
@@ -243,18 +246,9 @@ def _open_places(large: DataFrame, roots: DataFrame, block_rows: int) -> DataFra
     )
 
 
-def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_rows: int = 4096) -> DataFrame:
-    """Give every row of ``docs`` its set size and component: (id, n_shingles, component_id).
-
-    The result has one row per input row and keeps no other columns, so extra
-    ones never clash. ``component_id`` is the smallest id that links reach, the
-    own one included. Texts that are null or without words have no shingles and
-    stay alone. Ids may repeat or be null; rows are linked by their texts, and
-    a component with null ids only has a null ``component_id``. Ids of any
-    ordered type will do. An empty table gives an empty result.
-    """
-    spark = docs.sparkSession
-    ship_package(spark)
+def _classes(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The rows as (id, text, unnamed), their sketches, and one row for each class."""
+    ship_package(docs.sparkSession)
     # Rows without an id are told apart by their texts.
     unnamed = F.when(F.col(id_col).isNull(), F.xxhash64(text_col)).alias("unnamed")
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), unnamed)
@@ -267,6 +261,11 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
         .groupBy("class")
         .agg(F.min("id").alias("id"), F.when(F.min("id").isNull(), F.min("unnamed")).alias("unnamed"), F.first("bands").alias("bands"))
     )
+    return rows, sketches, classes
+
+
+def _gather(classes: DataFrame, block_rows: int) -> DataFrame:
+    """Classes that share a band, each gathering once: (class, n, x, y, blocks, block)."""
     same_band = Window.partitionBy("band")
     gathered = cut_lineage(
         classes.select("class", F.explode("bands").alias("band"))
@@ -279,21 +278,36 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
         .where("n > 1")
         .distinct()
     )
-    gathered = gathered.withColumn("blocks", F.ceil(F.col("n") / block_rows)).withColumn("block", F.pmod(F.xxhash64("class"), "blocks"))
+    return gathered.withColumn("blocks", F.ceil(F.col("n") / block_rows)).withColumn("block", F.pmod(F.xxhash64("class"), "blocks"))
+
+
+def _links_within(places: DataFrame, rows: DataFrame, classes: DataFrame, every: bool = False) -> DataFrame:
+    """Links (a, b) between the classes that ``places`` (class, gathering) brings together."""
+    tasks = places.groupBy("class").agg(F.collect_list("gathering").alias("gatherings"))
+    tasks = tasks.join(classes.select("class", F.col("id").alias("first_id"), F.col("unnamed").alias("first_unnamed")), "class")
+    same_row = F.col("id").eqNullSafe(F.col("first_id")) & F.col("unnamed").eqNullSafe(F.col("first_unnamed"))
+    members = rows.join(tasks, same_row).select(F.explode("gatherings").alias("gathering"), "class", "text")
+    in_order = members.repartition("gathering").sortWithinPartitions("gathering")
+    return cut_lineage(in_order.mapInArrow(lambda batches: _join_gatherings(batches, every), "a binary, b binary"))
 
-    def links_within(places: DataFrame) -> DataFrame:
-        tasks = places.groupBy("class").agg(F.collect_list("gathering").alias("gatherings"))
-        tasks = tasks.join(classes.select("class", F.col("id").alias("first_id"), F.col("unnamed").alias("first_unnamed")), "class")
-        same_row = F.col("id").eqNullSafe(F.col("first_id")) & F.col("unnamed").eqNullSafe(F.col("first_unnamed"))
-        members = rows.join(tasks, same_row).select(F.explode("gatherings").alias("gathering"), "class", "text")
-        in_order = members.repartition("gathering").sortWithinPartitions("gathering")
-        return cut_lineage(in_order.mapInArrow(_join_gatherings, "a binary, b binary"))
 
-    links = links_within(_first_places(gathered))
+def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_rows: int = 4096) -> DataFrame:
+    """Give every row of ``docs`` its set size and component: (id, n_shingles, component_id).
+
+    The result has one row per input row and keeps no other columns, so extra
+    ones never clash. ``component_id`` is the smallest id that links reach, the
+    own one included. Texts that are null or without words have no shingles and
+    stay alone. Ids may repeat or be null; rows are linked by their texts, and
+    a component with null ids only has a null ``component_id``. Ids of any
+    ordered type will do. An empty table gives an empty result.
+    """
+    rows, sketches, classes = _classes(docs, id_col, text_col)
+    gathered = _gather(classes, block_rows)
+    links = _links_within(_first_places(gathered), rows, classes)
     roots = connected_components(links)
     large = gathered.where("blocks > 1")
     if not large.isEmpty():
-        more = links_within(_open_places(large, roots, block_rows))
+        more = _links_within(_open_places(large, roots, block_rows), rows, classes)
         if not more.isEmpty():
             roots = connected_components(links.unionByName(more))
     named = classes.select("class", "id").join(roots.withColumnRenamed("node", "class"), "class", "left")
@@ -304,3 +318,24 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
         .join(named.join(least, "root").select("class", "component_id"), "class", "left")
         .select("id", "n_shingles", F.when(F.col("class").isNull(), F.col("id")).otherwise(F.col("component_id")).alias("component_id"))
     )
+
+
+def near_duplicate_links(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_rows: int = 512) -> DataFrame:
+    """Count for every row of ``docs`` the other rows that are similar to it, copies included: (id, n_links).
+
+    All candidate pairs of classes are compared, so the work grows with the
+    square of the number of different texts in a group of near copies. Rows are
+    treated as in ``near_duplicate_components``; texts without words have no links.
+    """
+    rows, sketches, classes = _classes(docs, id_col, text_col)
+    others = F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)
+    cells = F.transform(others, lambda other: F.concat_ws(":", "n", "x", "y", F.least("block", other), F.greatest("block", other)))
+    places = _gather(classes, block_rows).select("class", F.explode(cells).alias("gathering"))
+    # Two classes may meet in several gatherings.
+    pairs = _links_within(places, rows, classes, every=True).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    both_ways = pairs.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("link"))
+    sizes = sketches.where("class is not null").groupBy("class").agg(F.count("*").alias("size"))
+    near = both_ways.select(F.col("link.a").alias("linked"), F.col("link.b").alias("class")).join(sizes, "class")
+    near = near.groupBy(F.col("linked").alias("class")).agg(F.sum("size").alias("near"))
+    links = sizes.join(near, "class", "left").select("class", (F.col("size") - 1 + F.coalesce("near", F.lit(0))).alias("n_links"))
+    return sketches.select("id", "class").join(links, "class", "left").select("id", F.coalesce("n_links", F.lit(0)).alias("n_links"))

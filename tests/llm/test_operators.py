@@ -55,11 +55,12 @@ def docs(spark, texts):
     return spark.createDataFrame([(i, t, "en", f"s{(i or 0) % 3}", "x", "y") for i, t in texts], SCHEMA)
 
 
-def test_near_duplicates_match_all_pairs(docs, texts):
-    def shingles(text):
-        words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
-        return {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
+def shingles(text: str | None) -> set[tuple[str, ...]]:
+    words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
+    return {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
+
 
+def test_near_duplicates_match_all_pairs(docs, texts):
     sets = [shingles(t) for _, t in texts]
     root = list(range(len(sets)))
     for a, b in itertools.combinations(range(len(sets)), 2):
@@ -77,6 +78,17 @@ def test_near_duplicates_match_all_pairs(docs, texts):
         assert Counter(map(tuple, found.collect())) == expected
 
 
+def test_links_are_counted_over_all_pairs(docs, texts):
+    sets, links = [shingles(t) for _, t in texts], Counter()
+    for a, b in itertools.combinations(range(len(sets)), 2):
+        shared = len(sets[a] & sets[b])
+        if shared and 100 * shared >= 80 * (len(sets[a]) + len(sets[b]) - shared):
+            links.update((a, b))
+    expected = Counter((i, links[k]) for k, (i, _) in enumerate(texts))
+    for rows in (512, 4):
+        assert Counter(map(tuple, shingle_join.near_duplicate_links(docs, block_rows=rows).collect())) == expected
+
+
 def test_large_gatherings_lose_no_link(spark, monkeypatch):
     """A chain of texts of which only neighbours are similar stays whole when blocks first meet without hubs."""
     rng = random.Random(8)
