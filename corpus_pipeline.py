@@ -27,11 +27,16 @@ def _row_key() -> Column:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language: texts that are null, empty or without a letter."""
+    """Drop documents in no language: texts that are null, empty or without a letter.
+
+    Without labelled documents no language can be told, and all texts with a letter stay.
+    """
     model = language_spans.learn_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(language_spans.LETTER))
     whole_rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
     labelled = language_spans.label_spans(whole_rows, model, id_col="row")
-    return labelled.where(F.col("lang_pred") != language_spans.UNKNOWN).select("id.*")
+    return labelled.where(F.size("spans") > 0).select("id.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

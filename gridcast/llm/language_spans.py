@@ -22,6 +22,8 @@ from gridcast.session import ship_package
 GRAMS = (2, 3, 5)
 BUCKETS = 1 << 17
 UNKNOWN = "und"
+#: Pattern that every text in some language matches.
+LETTER = r"\p{L}"
 #: First and last code point of the scripts told apart; other letters may belong to any language.
 SCRIPTS = {
     "latin": (0x41, 0x24F),
@@ -194,7 +196,7 @@ def label_spans(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", t
     """
     ship_package(docs.sparkSession)
     rows = docs.select(
-        F.col(id_col).alias("id"), F.when(F.col(text_col).rlike(r"\p{L}"), F.col(text_col)).alias("text")
+        F.col(id_col).alias("id"), F.when(F.col(text_col).rlike(LETTER), F.col(text_col)).alias("text")
     )
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -359,6 +359,14 @@ def test_jobs_run_over_odd_and_empty_tables(spark, folder, tmp_path):
         assert (job(spark, source).count() > 0) == (rows > 0)
 
 
+def test_pipeline_keeps_texts_when_no_document_names_its_language(spark, docs):
+    import corpus_pipeline as p
+
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = [p.keep_known_languages(spark, d, "").drop("lang") for d in (docs, unlabelled)]
+    assert Counter(map(tuple, kept[1].collect())) == Counter(map(tuple, kept[0].collect())) != Counter()
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, docs):
     import corpus_pipeline as p
 
