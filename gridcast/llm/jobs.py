@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from gridcast.llm import (
     language_spans,
+    merkle_manifest,
+    minhash_groups,
     personal_data,
     phrase_index,
+    ranked_search,
     shingle_join,
     slot_sharding,
     source_mixing,
@@ -125,3 +128,43 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "virtual_slot"
     )
+
+
+def duplicate_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by a similarity of 0.8 or more between their pairs of words, and the one to keep of each."""
+    return minhash_groups.duplicate_groups(_table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leaf, roots and proof of every document, and whether its proof still holds after a trial change.
+
+    The trial adds 1 to ``n_chars`` of about every seventh document after the
+    manifest was built, so exactly those proofs must fail (nulls stay as they are).
+    """
+    docs = _table(spark, data_dir, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    chosen = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    changed = F.when(chosen & F.col("n_chars").isNotNull(), F.col("n_chars") + 1)
+    records = docs.select(
+        "doc_id",
+        "lang",
+        merkle_manifest.record_digest(*fields).alias("digest"),
+        F.when(changed.isNotNull(), merkle_manifest.record_digest(*fields[:3], changed, "text")).alias("changed"),
+    )
+    found = merkle_manifest.build_manifest(records, "doc_id", "lang")
+    hexed = {c: merkle_manifest.as_hex(F.col(c)).alias(c) for c in ("subroot", "root")}
+    siblings = F.transform("proof", lambda s: merkle_manifest.as_hex(F.concat(s["before"], s["after"])))
+    now = merkle_manifest.folded(F.coalesce("record.changed", "digest"), F.col("proof"))
+    return found.select(
+        "record.doc_id",
+        merkle_manifest.as_hex(F.col("digest")).alias("leaf"),
+        *hexed.values(),
+        F.sha2(F.concat_ws("", siblings), 256).alias("proof_sha256"),
+        merkle_manifest.as_hex(now).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def best_documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, by rare shared words."""
+    found = ranked_search.best_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return found.select("item_id", "rank", F.col("id").alias("doc_id"), "score")
