@@ -18,6 +18,7 @@ from gridcast.session import cut_lineage
 
 #: Levels of up to so many nodes (under 100 bytes each, and as many bytes of proof per level above) are broadcast.
 SMALL_LEVEL = 1 << 14
+DIGEST_BYTES = 32
 _PROOF = "array<struct<before:binary,after:binary>>"
 
 
@@ -63,37 +64,69 @@ def grow_trees(leaves: DataFrame, arity: int = 2) -> DataFrame:
     """Add ``proof`` and ``top``, the root of its part, to every leaf.
 
     ``leaves`` has part, place (0, 1, ... within the part), digest and other
-    columns, none of them named before, after, proof or top. Runs of ``arity``
-    nodes get one parent until one node of the part is left; the last run may be shorter, even a single node.
+    columns, none of them named before, after, path, proof or top. Runs of ``arity``
+    nodes (at most 128) get one parent until one node of the part is left; the last run may be shorter, even a single node.
     """
     # Places have no gaps, so a node in place 0 without siblings is all that its part has left.
     last = (F.col("place") == 0) & (F.octet_length("after") == 0)
-    levels, nodes, size = [], leaves, leaves.count()
-    while size:
-        if size <= SMALL_LEVEL:
-            nodes = nodes.coalesce(1)
-        steps = cut_lineage(_with_siblings(nodes, arity, size <= SMALL_LEVEL))
+    levels, nodes = [], leaves
+    for size in _level_sizes(leaves, arity):
+        small = size <= SMALL_LEVEL
+        steps = cut_lineage(_with_siblings(nodes.coalesce(1) if small else nodes, arity, small))
         levels.append((steps, size))
         nodes = steps.where(~last & (F.col("place") % arity == 0)).select(
             "part",
             F.floor(F.col("place") / arity).alias("place"),
             hash_text(F.concat(as_hex(F.col("digest")), as_hex(F.col("after")))).alias("digest"),
         )
-        size = nodes.count()
+    # Down again: every node gets the steps above it, end to end in one column.
     above, above_size = None, 0
     for steps, size in reversed(levels):
         own = [c for c in steps.columns if c not in ("before", "after")]
-        tops = steps.where(last).select(*own, F.array().cast(_PROOF).alias("proof"), F.col("digest").alias("top"))
-        if above is not None:
-            parents = above.select(F.col("part").alias("of_part"), F.col("place").alias("of_place"), F.col("proof").alias("rest"), "top")
-            parents = F.broadcast(parents) if above_size <= SMALL_LEVEL else parents
-            child = (F.col("part") == F.col("of_part")) & (F.floor(F.col("place") / arity) == F.col("of_place"))
-            proof = F.concat(F.array(F.struct("before", "after")), F.col("rest")).cast(_PROOF).alias("proof")
-            tops = tops.unionByName(steps.where(~last).join(parents, child).select(*own, proof, "top"))
-        above, above_size = tops, size
+        if above is None:
+            above = steps.select(*own, F.lit(b"").alias("path"), F.col("digest").alias("top"))
+        else:
+            parents = above.select(F.col("part").alias("of_part"), F.col("place").alias("of_place"), F.col("path").alias("rest"), F.col("top").alias("of_top"))
+            child = ~last & (F.col("part") == F.col("of_part")) & (F.floor(F.col("place") / arity) == F.col("of_place"))
+            joined = steps.join(F.broadcast(parents) if above_size <= SMALL_LEVEL else parents, child, "left")
+            path = F.when(last, F.lit(b"")).otherwise(F.concat(_packed(arity), F.col("rest")))
+            above = joined.select(*own, path.alias("path"), F.when(last, F.col("digest")).otherwise(F.col("of_top")).alias("top"))
+        if above_size <= SMALL_LEVEL < size:
+            above = cut_lineage(above)
+        above_size = size
     if above is None:
         return leaves.withColumns({"proof": F.array().cast(_PROOF), "top": F.col("digest")})
-    return above
+    # Stored first, or the optimiser would build the whole path anew for each of its steps.
+    return cut_lineage(above).select(*leaves.columns, _unpacked(F.col("path"), arity).alias("proof"), "top")
+
+
+def _packed(arity: int) -> Column:
+    """A step in as many bytes for any node of any run: how many digests stand before and after, and those digests."""
+    counts = [F.unhex(F.lpad(F.hex(F.octet_length(c) / DIGEST_BYTES), 2, "0")) for c in ("before", "after")]
+    return F.concat(*counts, F.rpad(F.concat("before", "after"), DIGEST_BYTES * (arity - 1), F.lit(b"\0")))
+
+
+def _unpacked(path: Column, arity: int) -> Column:
+    """The steps of a path as (before, after)."""
+    width = 2 + DIGEST_BYTES * (arity - 1)
+
+    def step(start: Column) -> Column:
+        before, after = (DIGEST_BYTES * F.conv(F.hex(F.substring(path, start + k, 1)), 16, 10).cast("int") for k in (1, 2))
+        return F.struct(F.substring(path, start + 3, before).alias("before"), F.substring(path, start + 3 + before, after).alias("after"))
+
+    starts = F.when(F.octet_length(path) > 0, F.sequence(F.lit(0), F.octet_length(path) - 1, F.lit(width))).otherwise(F.array().cast("array<int>"))
+    return F.transform(starts, step)
+
+
+def _level_sizes(leaves: DataFrame, arity: int) -> list[int]:
+    """The most nodes that all parts can have together at every level, down to the level where the tallest has one."""
+    parts = leaves.groupBy("part").agg(F.count("*").alias("n"))
+    tallest, total, count = parts.agg(F.max("n"), F.sum("n"), F.count("*")).head()
+    sizes = [total] if tallest else []
+    while sizes and tallest > 1:
+        tallest = -(-tallest // arity)
+        sizes.append(sizes[-1] // arity + count)
+    return sizes
 
 
 def build_manifest(records: DataFrame, key: str, part: str, digest: str = "digest", arity: int = 2) -> DataFrame:
@@ -112,13 +145,17 @@ def build_manifest(records: DataFrame, key: str, part: str, digest: str = "diges
         F.col(digest).alias("digest"),
     )
     placed = global_row_number(named, [F.col("record")[key].asc_nulls_first(), F.col("digest")], group_by=["part"], out_col="place")
-    trees = cut_lineage(grow_trees(cut_lineage(placed.withColumn("place", F.col("place") - 1)), arity))
+    trees = grow_trees(cut_lineage(placed.withColumn("place", F.col("place") - 1)), arity)
     # The first leaf of a part stands for it.
     parts = trees.where("place = 0").select("part", F.col("top").alias("digest"))
-    parts = global_row_number(parts, ["part"], out_col="place").select(
-        F.lit("").alias("part"), (F.col("place") - 1).alias("place"), "digest", F.col("part").alias("name")
-    )
+    parts = cut_lineage(global_row_number(parts, ["part"], out_col="place"))
+    parts = parts.select(F.lit("").alias("part"), (F.col("place") - 1).alias("place"), "digest", F.col("part").alias("name"))
+    few = parts.count() <= SMALL_LEVEL
+    if few:
+        # As local rows, the planner takes far less time over them.
+        parts = records.sparkSession.createDataFrame(parts.collect(), parts.schema)
     roots = grow_trees(parts, arity).select("name", F.col("top").alias("root"), F.col("proof").alias("rest"))
+    roots = F.broadcast(roots) if few else roots
     return trees.join(roots, F.col("part") == F.col("name")).select(
         "record", "digest", F.col("top").alias("subroot"), "root", F.concat("proof", "rest").alias("proof")
     )
