@@ -12,10 +12,11 @@ Orders are steps of a fixed width through a prime number of registers. Two
 registers then have any two different ranks equally often, as under random
 permutations, so the variance is the same, and no permutation is stored.
 
-Sets that agree in all five registers of one of 51 bands are candidates. Each is
-first compared with one centre of its bands, which connects most groups of copies.
-Only bands whose members are still apart are searched further, by whole signatures.
-All links are confirmed on the full sets.
+Sets that agree in all five registers of one of 51 bands are candidates. Each first
+goes to one centre of its bands and is compared with all others there, which
+connects most groups of copies. Only bands whose members are still apart are then
+searched in full: by whole signatures for groups that a set may still belong to, and
+by comparing it with all members of those. Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.llm.components import connected_components
@@ -40,8 +41,10 @@ REGISTERS = 257
 BANDS, BAND_REGISTERS = 51, 5
 #: Equal registers from which a pair is confirmed: 6.5 deviations under the mean of 206 at a similarity of 0.8.
 LEAST_EQUAL = 164
-#: Members of a band or of a centre that one task compares.
-BLOCK_ROWS = 4096
+#: Classes of one kind that a task compares at once.
+BLOCK_ROWS = 1024
+#: Times that every class meets a centre of its bands before bands are searched in full.
+TURNS = 2
 _FACTORS = mix(np.arange(1, SHINGLE_WORDS + 2, dtype=np.uint64)) | np.uint64(1)
 _RANK_BITS = 23
 
@@ -120,89 +123,155 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _confirm_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows arrive sorted by task, its centre first; only the centre's set is kept."""
-    task, centre, centre_set = None, None, None
+def connecting_pairs(sets: list[np.ndarray], registers: np.ndarray, parts: np.ndarray) -> list[tuple[int, int]]:
+    """Similar pairs that connect all parts connected by similarity; ``parts`` numbers what is connected already.
+
+    Pairs are tried from the most equal registers on, so most members of a group
+    are settled by their first comparison of full sets.
+    """
+    parts, found = parts.copy(), []
+    for k in range(1, len(sets)):
+        others = np.flatnonzero(parts[:k] != parts[k])
+        equal = np.count_nonzero(registers[others] == registers[k], axis=1)
+        for place in np.argsort(-equal, kind="stable")[: np.count_nonzero(equal >= LEAST_EQUAL)]:
+            other = others[place]
+            if parts[other] != parts[k] and similar(sets[other], sets[k]):
+                found.append((int(other), k))
+                parts[parts == parts[k]] = parts[other]
+    return found
+
+
+def _confirm_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows arrive sorted by cell; a cell may continue in the next batch."""
+
+    def links(members: dict[bytes, tuple]) -> list[tuple[bytes, bytes]]:
+        if len(members) < 2:
+            return []
+        names, (roots, signed, sets) = list(members), zip(*members.values(), strict=True)
+        parts = np.unique(np.array(roots, dtype=object), return_inverse=True)[1]
+        registers = np.frombuffer(b"".join(signed), np.uint8).reshape(-1, REGISTERS)
+        return [(names[a], names[b]) for a, b in connecting_pairs(list(sets), registers, parts)]
+
+    def batch_of(found: list[tuple[bytes, bytes]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.binary()) for k in (0, 1)], ["a", "b"])
+
+    cell, members = None, {}
     for batch in text_slices(batches, "text"):
-        links = []
-        names, leads, tasks = (batch.column(c).to_pylist() for c in ("class", "is_member", "task"))
-        for own_task, member, name, own in zip(tasks, leads, names, shingle_sets(batch.column("text")), strict=True):
-            if not member:
-                task, centre, centre_set = own_task, name, own
-            elif task == own_task and similar(centre_set, own):
-                links.append((centre, name))
-        yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.binary()) for k in (0, 1)], ["a", "b"])
-
-
-def _confirmed(pairs: DataFrame, rows: DataFrame, classes: DataFrame) -> DataFrame:
-    """The pairs (a, b) of classes whose full sets are similar; a large number of b with one a is dealt over several tasks."""
-    counts = pairs.groupBy("a").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("parts"))
-    dealt = pairs.join(counts, "a").select("a", "b", F.pmod(F.xxhash64("b"), "parts").alias("part"))
-    task = F.concat_ws(":", F.hex("a"), "part").alias("task")
-    members = dealt.select(F.col("b").alias("class"), F.struct(task, F.lit(1).alias("is_member")).alias("place"))
-    centres = dealt.select(F.col("a").alias("class"), F.struct(task, F.lit(0).alias("is_member")).alias("place")).distinct()
-    places = members.unionByName(centres).groupBy("class").agg(F.collect_list("place").alias("places"))
-    wanted = places.join(classes.select("class", F.col("first.id").alias("first_id"), F.col("first.text_hash").alias("first_hash")), "class")
+        found, sets = [], shingle_sets(batch.column("text"))
+        own_columns = (batch.column(c).to_pylist() for c in ("cell", "class", "root", "signature"))
+        for own_cell, name, root, signature, own in zip(*own_columns, sets, strict=True):
+            if own_cell != cell:
+                found += links(members)
+                cell, members = own_cell, {}
+            members[name] = (root, signature, own)
+        yield batch_of(found)
+    yield batch_of(links(members))
+
+
+def _confirmed(places: DataFrame, rows: DataFrame, classes: DataFrame) -> DataFrame:
+    """Links (a, b) between classes of different roots that ``places`` (class, root, cell) brings together."""
+    cells = places.groupBy("class", "root").agg(F.collect_set("cell").alias("cells"))
+    wanted = cells.join(classes.select("class", "signature", F.col("first.id").alias("first_id"), F.col("first.text_hash").alias("first_hash")), "class")
     same_row = F.col("id").eqNullSafe(F.col("first_id")) & (F.col("text_hash") == F.col("first_hash"))
-    texts = rows.join(wanted, same_row).select("class", "text", F.inline("places"))
-    in_order = texts.repartition("task").sortWithinPartitions("task", "is_member")
-    return cut_lineage(in_order.mapInArrow(_confirm_members, "a binary, b binary"))
+    texts = rows.join(wanted, same_row).select("class", "root", "signature", "text", F.explode("cells").alias("cell"))
+    in_order = texts.repartition("cell").sortWithinPartitions("cell")
+    return cut_lineage(in_order.mapInArrow(_confirm_cells, "a binary, b binary"))
 
 
-def _centre_pairs(bands: DataFrame) -> DataFrame:
-    """One pair (a, b) for every class that isn't the least of all its bands: b's most frequent centre is a.
+def _with_roots(bands: DataFrame, roots: DataFrame | None) -> DataFrame:
+    """Add the root of each class and the number of classes that have it."""
+    if roots is None:
+        return bands.withColumns({"root": F.col("class"), "size": F.lit(1).cast("bigint")})
+    sizes = roots.join(roots.groupBy("root").agg(F.count("*").alias("size")), "root").withColumnRenamed("node", "class")
+    return bands.join(sizes, "class", "left").withColumns({"root": F.coalesce("root", "class"), "size": F.coalesce("size", F.lit(1))})
 
-    A band's least class is its centre. Members are dealt over sixteen parts with
-    centres of their own, which only then meet, so a very common band is no single task's work.
+
+def _homes(bands: DataFrame, roots: DataFrame | None, turn: int, block_rows: int) -> DataFrame:
+    """One cell for every class: that of the centre which most of its bands share, if not connected with it yet.
+
+    A band's centre is its first class in an order that changes with ``turn``.
     """
-    dealt = bands.withColumn("part", F.pmod(F.xxhash64("class"), F.lit(16)))
-    near = dealt.withColumn("centre", F.min("class").over(Window.partitionBy("band", "part")))
-    far = near.where("class = centre").withColumn("centre", F.min("class").over(Window.partitionBy("band")))
-    both = near.unionByName(far).where("class <> centre").groupBy("class", "centre").agg(F.count("*").alias("n"))
-    return both.groupBy(F.col("class").alias("b")).agg(F.max_by("centre", F.struct("n", "centre")).alias("a")).select("a", "b")
+    rooted = _with_roots(bands, roots)
+    order = F.struct(F.xxhash64("class", F.lit(turn)), "class", "root")
+    centres = rooted.groupBy("band").agg(F.min(order).alias("centre"))
+    foreign = rooted.join(centres, "band").where(F.col("root") != F.col("centre.root"))
+    counted = foreign.groupBy("class", "root", "centre").agg(F.count("*").alias("n"))
+    chosen = cut_lineage(counted.groupBy("class", "root").agg(F.max_by("centre", F.struct("n", "centre")).alias("centre")))
+    # The members of a large home are dealt over several cells, each with a copy of the centre.
+    parts = chosen.groupBy("centre").agg(F.ceil(F.count("*") / block_rows).alias("parts"))
+    part = F.pmod(F.xxhash64("class", F.lit(turn)), "parts")
+    members = chosen.join(parts, "centre").select("class", "root", F.concat_ws(":", F.hex("centre.class"), part).alias("cell"))
+    each = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1))
+    own = parts.select("centre", each.alias("part")).select("centre.class", "centre.root", F.concat_ws(":", F.hex("centre.class"), "part").alias("cell"))
+    return members.unionByName(own)
 
 
 def _compare_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows arrive sorted by cell; pairs of different parts whose signatures agree often enough are candidates."""
-
-    def pairs(rows: list[tuple]) -> Iterator[tuple[bytes, bytes]]:
-        roots = np.unique([r[1] for r in rows], return_inverse=True)[1]
-        registers = np.frombuffer(b"".join(r[2] for r in rows), np.uint8).reshape(len(rows), REGISTERS)
-        main = np.bincount(roots).argmax()
-        for k in np.flatnonzero(roots != main):
-            # Pairs outside the main part are met twice and taken once.
-            others = np.flatnonzero((roots != roots[k]) & ((roots == main) | (np.arange(len(rows)) > k)))
-            equal = (registers[others] == registers[k]).sum(axis=1)
-            for other in others[equal >= LEAST_EQUAL]:
-                yield rows[k][0], rows[other][0]
-
-    def batch_of(found: list[tuple[bytes, bytes]]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([f(x) for x in found], pa.binary()) for f in (min, max)], ["a", "b"])
+    """Rows arrive sorted by cell; each class is paired with the larger groups of which a signature resembles its own."""
+
+    def pairs(rows: list[tuple]) -> set[tuple[bytes, bytes]]:
+        names, roots, sizes, signed = zip(*rows, strict=True)
+        values, number = np.unique(np.array(roots, dtype=object), return_inverse=True)
+        # Groups in order of size, equal ones in order of their roots.
+        place = np.empty(len(values), np.int64)
+        size_of = np.zeros(len(values), np.int64)
+        size_of[number] = sizes
+        place[np.lexsort((np.arange(len(values)), size_of))] = np.arange(len(values))
+        rank, registers = place[number], np.frombuffer(b"".join(signed), np.uint8).reshape(-1, REGISTERS)
+        found = set()
+        for k in np.flatnonzero(rank < rank.max()):
+            others = np.flatnonzero(rank > rank[k])
+            equal = np.count_nonzero(registers[others] == registers[k], axis=1)
+            found |= {(names[k], values[n]) for n in np.unique(number[others[equal >= LEAST_EQUAL]])}
+        return found
+
+    def batch_of(found: set[tuple[bytes, bytes]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.binary()) for k in (0, 1)], ["class", "host"])
 
     cell, rows = None, []
     for batch in batches:
-        found = []
-        for own_cell, *row in zip(*(batch.column(c).to_pylist() for c in ("cell", "class", "root", "signature")), strict=True):
+        found = set()
+        for own_cell, *row in zip(*(batch.column(c).to_pylist() for c in ("cell", "class", "root", "size", "signature")), strict=True):
             if own_cell != cell:
-                found += pairs(rows) if rows else []
+                found |= pairs(rows) if rows else set()
                 cell, rows = own_cell, []
             rows.append(tuple(row))
         yield batch_of(found)
     if rows:
-        yield batch_of(list(pairs(rows)))
+        yield batch_of(pairs(rows))
 
 
-def _open_pairs(bands: DataFrame, roots: DataFrame, classes: DataFrame, block_rows: int) -> DataFrame:
-    """Candidates (a, b) in bands whose members are not all connected yet."""
-    rooted = bands.join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
+def _visits(bands: DataFrame, roots: DataFrame, classes: DataFrame, block_rows: int) -> DataFrame:
+    """Classes and the groups that they may still belong to: (class, host), from bands whose members are not all connected."""
+    rooted = _with_roots(bands, roots)
     sizes = rooted.groupBy("band").agg(F.count("*").alias("n"), F.min("root").alias("least"), F.max("root").alias("most"))
     open_bands = sizes.where("least <> most").select("band", F.ceil(F.col("n") / block_rows).alias("blocks"))
     # A band above block_rows is cut into blocks, and each block meets every other one.
     block = F.pmod(F.xxhash64("class"), "blocks")
     cells = F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1), lambda x: F.concat_ws(":", "band", F.least(x, block), F.greatest(x, block)))
-    placed = rooted.join(open_bands, "band").select("class", "root", F.explode(cells).alias("cell"))
+    placed = rooted.join(open_bands, "band").select("class", "root", "size", F.explode(cells).alias("cell"))
     signed = placed.join(classes.select("class", "signature"), "class").repartition("cell").sortWithinPartitions("cell")
-    return cut_lineage(signed.mapInArrow(_compare_signatures, "a binary, b binary").distinct())
+    return cut_lineage(signed.mapInArrow(_compare_signatures, "class binary, host binary").distinct())
+
+
+def _visiting_cells(visits: DataFrame, roots: DataFrame, block_rows: int) -> DataFrame:
+    """Cells in which all members of a host meet all its visitors, both in blocks: (class, root, cell)."""
+
+    def blocks(column: str) -> F.Column:
+        return F.ceil(F.count("*") / block_rows).alias(column)
+
+    def each(column: str) -> F.Column:
+        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(column) - 1))
+
+    guests = visits.groupBy("host").agg(blocks("guest_blocks"))
+    # A host that nothing is connected with has no row among the roots.
+    members = guests.select("host").join(roots.withColumnRenamed("root", "host"), "host", "left").select("host", F.coalesce("node", "host").alias("class"))
+    sizes = guests.join(members.groupBy("host").agg(blocks("member_blocks")), "host")
+    own = F.xxhash64("class")
+    hosts = members.join(sizes, "host").select("class", F.col("host").alias("root"), "host", F.pmod(own, "member_blocks").alias("x"), each("guest_blocks").alias("y"))
+    coming = visits.join(sizes, "host").join(roots.withColumnRenamed("node", "class"), "class", "left")
+    coming = coming.select("class", F.coalesce("root", "class").alias("root"), "host", each("member_blocks").alias("x"), F.pmod(own, "guest_blocks").alias("y"))
+    return hosts.unionByName(coming).select("class", "root", F.concat_ws(":", F.hex("host"), "x", "y").alias("cell"))
 
 
 def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -232,11 +301,15 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     exploded = classes.select("class", F.explode("bands").alias("band"))
     shared = exploded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     bands = cut_lineage(exploded.join(shared, "band"))
-    links = _confirmed(cut_lineage(_centre_pairs(bands)), rows, classes)
-    roots = connected_components(links)
-    more = _open_pairs(bands, roots, classes, block_rows)
-    if not more.isEmpty():
-        roots = connected_components(links.unionByName(_confirmed(more, rows, classes)))
+    links, roots = None, None
+    for turn in range(TURNS):
+        found = _confirmed(_homes(bands, roots, turn, block_rows), rows, classes)
+        links = found if links is None else links.unionByName(found)
+        roots = connected_components(links)
+    visits = _visits(bands, roots, classes, block_rows)
+    if not visits.isEmpty():
+        found = _confirmed(_visiting_cells(visits, roots, block_rows), rows, classes)
+        roots = connected_components(links.unionByName(found))
     named = classes.select("class", "least_id").join(roots.withColumnRenamed("node", "class"), "class", "left")
     named = named.withColumn("root", F.coalesce("root", "class"))
     least = named.groupBy("root").agg(F.min("least_id").alias("component_id"))
