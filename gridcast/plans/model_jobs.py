@@ -10,6 +10,7 @@ qualify with at least 30 rows.
 from __future__ import annotations
 
 import os
+import uuid
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -19,14 +20,16 @@ from pyspark.sql import functions as F
 from gridcast.operators import metrics as M
 from gridcast.operators import models as MD
 from gridcast.operators import scores as S
+from gridcast.operators.boosting import BoostedModel, Fit, fit_boosted, score_boosted
 from gridcast.operators.inputs import accepted_lines
 from gridcast.operators.sampling import assign_folds
+from gridcast.operators.scaling import DEFAULT_FEATURES
 from gridcast.operators.tuning import SearchResult
 from gridcast.operators.tuning import random_search as search_settings
 from gridcast.plans.serving_jobs import serving_features
 from gridcast.plans.scoring_jobs import race_inputs
 from gridcast.plans.training_jobs import FittedTraining, fit_training, group_eligibility_of
-from gridcast.session import cut_lineage
+from gridcast.session import cut_lineage, ensure_checkpoint_dir
 from gridcast.sources.writers import write_predictions
 
 
@@ -42,8 +45,8 @@ class TrainingSettings:
 @dataclass
 class TrainedModels:
     training: FittedTraining
-    win_booster: object
-    position_booster: object
+    win_booster: BoostedModel
+    position_booster: BoostedModel
     race_win: DataFrame
     race_trees: DataFrame
     eligibility: DataFrame
@@ -71,11 +74,15 @@ def fit_race_position_models(rows: DataFrame, eligibility: DataFrame, settings:
     return MD.fit_group_forests(data, group=key, key="resultId", settings=settings)
 
 
-def train_all(spark: SparkSession, data_dir: str, settings: TrainingSettings = TrainingSettings()) -> TrainedModels:
+def train_all(
+    spark: SparkSession, data_dir: str, settings: TrainingSettings = TrainingSettings(), boosters: dict[str, BoostedModel] | None = None
+) -> TrainedModels:
+    """Fit all models; ``boosters`` are global models to use as they are, such as tuned ones of the same history."""
+    boosters = boosters or {}
     t = fit_training(spark, data_dir)
     elig = group_eligibility_of(t.rows, settings.min_group_rows, settings.model_key)
-    win = MD.fit_win_booster(_train_rows(t), settings.win)
-    pos = MD.fit_position_booster(_train_rows(t), settings.position)
+    win = boosters.get("win") or MD.fit_win_booster(_train_rows(t), settings.win)
+    pos = boosters.get("position") or MD.fit_position_booster(_train_rows(t), settings.position)
     race_win = cut_lineage(fit_race_win_models(t.rows, elig, settings.model_key))
     trees = cut_lineage(fit_race_position_models(t.rows, elig, settings.forest, settings.model_key))
     return TrainedModels(t, win, pos, race_win, trees, elig, settings)
@@ -240,8 +247,8 @@ def full_run(
                         "win_source", "position_source")
 
 
-def _search_both(spark: SparkSession, data_dir: str, n_iter: int, folds: int) -> tuple[SearchResult, SearchResult]:
-    train = cut_lineage(assign_folds(_train_rows(fit_training(spark, data_dir))))
+def _search_both(t: FittedTraining, n_iter: int, folds: int) -> tuple[SearchResult, SearchResult]:
+    train = cut_lineage(assign_folds(_train_rows(t)))
     return (
         search_settings(train, "win", "win_fold", n_iter=n_iter, folds=folds),
         search_settings(train, "position", "position_fold", n_iter=n_iter, folds=folds, weight=None),
@@ -250,16 +257,82 @@ def _search_both(spark: SparkSession, data_dir: str, n_iter: int, folds: int) ->
 
 def random_search(spark: SparkSession, data_dir: str, n_iter: int = 20, folds: int = 3) -> DataFrame:
     """Tune both global models: sampled settings, k-fold scores, the best refitted; one row per candidate."""
-    win, position = _search_both(spark, data_dir, n_iter, folds)
+    win, position = _search_both(fit_training(spark, data_dir), n_iter, folds)
     return win.table.unionByName(position.table)
 
 
 def tuned_settings(spark: SparkSession, data_dir: str, n_iter: int = 20, folds: int = 3) -> TrainingSettings:
     """Settings for :func:`train_all` with the winners of a random search in both global models."""
-    win, position = _search_both(spark, data_dir, n_iter, folds)
+    win, position = _search_both(fit_training(spark, data_dir), n_iter, folds)
     return TrainingSettings(win=win.best_settings, position=position.best_settings)
 
 
+def _test_scores(test: DataFrame, win: list[BoostedModel], position: list[BoostedModel]) -> list[tuple[float | None, float]]:
+    """ROC-AUC and mean absolute error over all test rows, for each pair of a win and a position model."""
+    names = [f"{task}_{k}" for task in ("win", "position") for k in range(len(win))]
+    scored = cut_lineage(score_boosted([*win, *position], test, names, DEFAULT_FEATURES).select("target", "finish_position", *names))
+    pairs = F.array(*(F.struct(F.lit(k).alias("pair"), F.col(f"win_{k}").alias("p"), F.col(f"position_{k}").alias("at")) for k in range(len(win))))
+    found = M.scoring_summary(scored.select("target", "finish_position", F.inline(pairs)), "p", "target", "at", "finish_position", ["pair"])
+    by_pair = {r["pair"]: (r["roc_auc"], r["mae"]) for r in found.collect()}
+    return [by_pair.get(k, (None, None)) for k in range(len(win))]
+
+
+def tuned_training(spark: SparkSession, data_dir: str, store: str | None = None, n_iter: int = 20, folds: int = 3) -> DataFrame:
+    """Tune both global models and compare them, on the test rows, with the default settings: (model, settings, test_score).
+
+    ``store`` is a new folder, by default one beside the checkpoints. It gets the
+    tuned models, which :func:`load_boosters` reads for :func:`train_all` to score
+    entry lists with, and ``search``: every setting tried with its score over the folds, the chosen ones marked.
+    """
+    t = fit_training(spark, data_dir)
+    win, position = _search_both(t, n_iter, folds)
+    store = store or f"{ensure_checkpoint_dir(spark)}/tuned-{uuid.uuid4().hex}"
+    save_boosters(spark, f"{store}/models", win.best_model, position.best_model)
+    win.table.unionByName(position.table).coalesce(1).write.parquet(f"{store}/search")
+    default = MD.fit_win_booster(_train_rows(t)), MD.fit_position_booster(_train_rows(t))
+    scores = _test_scores(_test_rows(t), [default[0], win.best_model], [default[1], position.best_model])
+    rows = [(task, label, scores[k][place]) for place, task in enumerate(("win", "position")) for k, label in enumerate(("default", "tuned"))]
+    return spark.createDataFrame(rows, "model string, settings string, test_score double")
+
+
+def save_boosters(spark: SparkSession, path: str, *models: BoostedModel) -> None:
+    """Write global models with their settings and feature lists, one row each; an existing ``path`` is an error."""
+    spark.createDataFrame([(m.task, m.to_json()) for m in models], "task string, model string").coalesce(1).write.parquet(path)
+
+
+def load_boosters(spark: SparkSession, path: str) -> dict[str, BoostedModel]:
+    """The stored global models by task ('win', 'position')."""
+    return {r["task"]: BoostedModel.from_json(r["model"]) for r in spark.read.parquet(path).collect()}
+
+
+#: All features, and lists that each lack one group of them.
+FEATURE_GROUPS = {
+    "no_refs": ["driver_code", "constructor_code", "circuit_code"],
+    "no_grid": ["grid"],
+    "no_driver_form": ["prev_points", "prev_wins", "driver_prev_podiums", "driver_prev_avg_finish"],
+    "no_team_form": ["constructor_prev_points", "constructor_prev_wins"],
+    "no_season": ["year", "round"],
+}
+FEATURE_LISTS = {"all": DEFAULT_FEATURES} | {name: [f for f in DEFAULT_FEATURES if f not in left_out] for name, left_out in FEATURE_GROUPS.items()}
+
+
+def compare_feature_lists(spark: SparkSession, data_dir: str, lists: dict[str, list[str]] = FEATURE_LISTS) -> DataFrame:
+    """Both global models trained on each feature list alone, with their scores on the same test rows.
+
+    All lists are trained side by side; each model keeps its list and picks those features when it scores.
+    """
+    t = fit_training(spark, data_dir)
+    train = _train_rows(t)
+
+    def fits(settings: MD.BoostingSettings) -> list[Fit]:
+        return [Fit(settings, features=tuple(own)) for own in lists.values()]
+
+    win = fit_boosted(train, "win", fits(MD.WIN_BOOSTING), DEFAULT_FEATURES, weight="weight")
+    position = fit_boosted(train, "position", fits(MD.POSITION_BOOSTING), DEFAULT_FEATURES)
+    rows = [(name, len(own), *scores) for (name, own), scores in zip(lists.items(), _test_scores(_test_rows(t), win, position), strict=True)]
+    return spark.createDataFrame(rows, "feature_list string, features int, win_roc_auc double, position_mae double")
+
+
 def walk_forward_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every result of every season after the first, scored by models fitted on all earlier seasons.
 
@@ -269,7 +342,7 @@ def walk_forward_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     t = fit_training(spark, data_dir)
     win, pos = fit_walk_forward(t.rows)
-    scored = score_walk_forward(t.rows, win, pos).withColumn("entry_order", F.col("resultId").cast("int"))
+    scored = score_walk_forward(t.rows, win, pos).withColumn("entry_order", F.col("resultId"))
     ranked = S.rank_predictions(S.normalize_win_probability(scored, S.RACE_KEYS), S.RACE_KEYS)
     return ranked.select("fold", "resultId", "series", "year", "round", "raceName", "driverRef", "raw_win_probability",
                          "win_probability", "predicted_position", "predicted_rank", "target", "finish_position")

@@ -110,7 +110,7 @@ def test_search_returns_settings_that_train(trained):
     train = cut_lineage(assign_folds(trained.training.rows.filter("not is_test")))
     found = random_search(train, "win", "win_fold", n_iter=2, space=space)
     table = found.table.collect()
-    best = max(table, key=lambda r: r["cv_metric"])
+    best = max(table, key=lambda r: r["cv_score"])
     assert len(table) == 2 and best["best"]
     assert (found.best_settings.learning_rate, found.best_settings.early_stopping) == (best["learning_rate"], best["early_stopping"])
-    assert MD.fit_win_booster(train, found.best_settings).getNumTrees <= 2
+    assert len(found.best_model.trees) <= 2 and found.best_model.settings == found.best_settings
