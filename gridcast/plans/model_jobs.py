@@ -216,6 +216,12 @@ def predict_races(spark: SparkSession, data_dir: str, output_path: str | None =
     return preds.select(*cols)
 
 
+def each_race_once(inputs: DataFrame) -> DataFrame:
+    """Entry lists without the repeats that arise when several requested rounds are replaced by the same race."""
+    first = F.min("requested_round").over(Window.partitionBy("series", "season", "round"))
+    return inputs.withColumn("_first", first).where(F.col("requested_round") == F.col("_first")).drop("_first")
+
+
 def full_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, targets: DataFrame | None = None, as_of: Column | None = None
 ) -> DataFrame:
@@ -227,7 +233,7 @@ def full_run(
     from gridcast.sources.writers import write_race_inputs
 
     models = train_all(spark, data_dir)
-    inputs = EJ.next_race_candidates(spark, data_dir) if targets is None else EJ.requested_round_inputs(spark, data_dir, targets, as_of)
+    inputs = EJ.next_race_candidates(spark, data_dir) if targets is None else each_race_once(EJ.requested_round_inputs(spark, data_dir, targets, as_of))
     lines = inputs.withColumns(
         {
             "input_file": F.concat_ws("/", "series", F.col("season").cast("string"), F.col("round").cast("string")),

@@ -67,7 +67,6 @@ PAYLOAD_SCHEMA = T.StructType(
                 ]
             ),
         ),
-        T.StructField("_corrupt", T.StringType()),
     ]
 )
 
@@ -122,13 +121,14 @@ def spread_for_parsing(payloads: DataFrame) -> DataFrame:
 def parse_payloads(payloads: DataFrame, kind: str | None = None) -> DataFrame:
     """Parse bodies; adds struct ``j`` and boolean ``valid``.
 
-    A body is valid if it is one JSON value and nothing else. ``from_json``
-    alone would accept text after the value, so the body is also counted as the
-    only element of an array. A valid body without races is an empty page.
+    A body is valid if it is one JSON value of any shape and nothing else: as the
+    only element of an array, it parses and the array has one element. Fields of an
+    unexpected type are NULL in ``j``, and a valid body without races is an empty page.
     """
     p = payloads if kind is None else payloads.filter(F.col("kind") == kind)
     p = spread_for_parsing(p)
-    parsed = p.select(
+    alone = F.concat(F.lit("["), "body", F.lit("]"))
+    return p.select(
         "payload_id",
         "kind",
         "series",
@@ -136,11 +136,9 @@ def parse_payloads(payloads: DataFrame, kind: str | None = None) -> DataFrame:
         F.col("round").alias("req_round"),
         "request_url",
         "fetched_at",
-        F.from_json("body", PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"}).alias("j"),
-        F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))).alias("_values"),
+        F.from_json("body", PAYLOAD_SCHEMA, {"allowSingleQuotes": "false"}).alias("j"),
+        F.coalesce((F.json_array_length(alone) == 1) & F.try_parse_json(alone).isNotNull(), F.lit(False)).alias("valid"),
     )
-    valid = (F.col("_values") == 1) & F.col("j").isNotNull() & F.col("j._corrupt").isNull()
-    return parsed.withColumn("valid", F.coalesce(valid, F.lit(False))).drop("_values")
 
 
 def quarantine(payloads: DataFrame, kind: str | None = None) -> DataFrame:

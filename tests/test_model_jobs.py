@@ -114,3 +114,10 @@ def test_search_returns_settings_that_train(trained):
     assert len(table) == 2 and best["best"]
     assert (found.best_settings.learning_rate, found.best_settings.early_stopping) == (best["learning_rate"], best["early_stopping"])
     assert len(found.best_model.trees) <= 2 and found.best_model.settings == found.best_settings
+
+
+def test_replaced_rounds_enter_a_race_once(spark):
+    rows = [("s", 2025, 3, asked, driver) for asked in (98, 99) for driver in ("a", "b", "b")] + [("s", 2025, 2, 2, "a")]
+    inputs = spark.createDataFrame(rows, "series string, season int, round int, requested_round int, driverRef string")
+    got = sorted((r["round"], r["driverRef"]) for r in J.each_race_once(inputs).collect())
+    assert got == [(2, "a"), (3, "a"), (3, "b"), (3, "b")]

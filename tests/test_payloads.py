@@ -131,3 +131,14 @@ def test_only_one_whole_json_value_is_valid(spark):
         rows, "payload_id long, kind string, series string, season int, round int, request_url string, fetched_at timestamp_ntz, body string"
     )
     assert {r["payload_id"] for r in P.quarantine(frame).collect()} == {1, 2, 3, 5, 6}
+
+
+def test_valid_json_of_any_shape_is_kept(spark):
+    """Bodies made up for the test: only what is no JSON value, or more than one, is quarantined."""
+    good = ["[]", "5", "null", "{}", '{"MRData": 3}', '{"MRData": {"RaceTable": {"Races": [{"season": "2020", "round": "1", "Results": "none"}]}}}']
+    bad = ["", "{", "[1", "{} {}", "1, 2", "{'MRData': 1}", '{"MRData": {"RaceTable"', "text", "]["]
+    rows = [(k, "results", "s", 2020, None, f"u{k}", None, body) for k, body in enumerate(good + bad)]
+    columns = "payload_id long, kind string, series string, season int, round int, request_url string, fetched_at timestamp, body string"
+    payloads = spark.createDataFrame(rows, columns)
+    assert {r["payload_id"] for r in P.quarantine(payloads).collect()} == set(range(len(good), len(rows)))
+    assert P.flatten_results(payloads).count() == 0
