@@ -31,10 +31,19 @@ def slot_loads(records: DataFrame) -> DataFrame:
     return records.groupBy(F.col("virtual_slot").alias("slot")).agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
 
 
-def first_map(loads: DataFrame, shards: int) -> DataFrame:
-    """Version 1 of the slot map: (version, slot, bytes, shard). The largest slot left always goes to the lightest shard.
+def _empty_slots(used: DataFrame, version: int, shards: int, slots: int) -> DataFrame:
+    """Slots without records, dealt to the shards in turn, so that records to come find a shard."""
+    every = used.sparkSession.range(slots).select(F.col("id").cast("int").alias("slot"))
+    empty = every.join(F.broadcast(used.select("slot")), "slot", "left_anti")
+    turn = F.row_number().over(Window.orderBy("slot")) % shards
+    return empty.select(F.lit(version).cast("bigint").alias("version"), "slot", F.lit(0).cast("bigint").alias("bytes"), turn.cast("int").alias("shard"))
 
-    The table has one row per slot in use, at most ``SLOTS`` by default, so one row can hold it while slots are placed.
+
+def first_map(loads: DataFrame, shards: int, slots: int = SLOTS) -> DataFrame:
+    """Version 1 of the slot map: (version, slot, bytes, shard), one row for each of all ``slots``.
+
+    The largest slot left always goes to the lightest shard; slots not in use are
+    dealt in turn. The number of slots is fixed, so one row can hold the table while slots are placed.
     """
     ordered = loads.agg(F.array_sort(F.collect_list(F.struct((-F.col("bytes")).alias("order"), "slot"))).alias("todo"))
     placed = F.expr(f"""aggregate(
@@ -45,17 +54,18 @@ def first_map(loads: DataFrame, shards: int) -> DataFrame:
             'shards', array_append(a.shards, int(array_position(a.loads, array_min(a.loads)) - 1))),
         a -> a.shards)""")
     pairs = ordered.select(F.explode(F.arrays_zip("todo", placed.alias("to"))).alias("p"))
-    return pairs.select(
+    used = pairs.select(
         F.lit(1).cast("bigint").alias("version"), F.col("p.todo.slot").alias("slot"), (-F.col("p.todo.order")).alias("bytes"), F.col("p.to").alias("shard")
     )
+    return used.unionByName(_empty_slots(loads, 1, shards, slots))
 
 
-def rebalance(slot_map: DataFrame, loads: DataFrame, shards: int) -> DataFrame:
+def rebalance(slot_map: DataFrame, loads: DataFrame, shards: int, slots: int = SLOTS) -> DataFrame:
     """The next version of a slot map for new loads or another number of shards, moving few slots.
 
     Every shard keeps its largest slots as long as they fit into an equal
-    share. The rest, slots of shards that are gone and slots seen for the first
-    time go one by one to the lightest shard.
+    share. The rest and slots of shards that are gone go one by one to the lightest
+    shard. Slots not in use hold nothing to move and are dealt to the shards in turn.
     """
     known = slot_map.select("slot", F.when(F.col("shard") < shards, F.col("shard")).alias("shard"))
     current = loads.select("slot", "bytes").join(known, "slot", "left")
@@ -75,12 +85,13 @@ def rebalance(slot_map: DataFrame, loads: DataFrame, shards: int) -> DataFrame:
         a -> a.shards)""")
     version = slot_map.agg(F.max("version").alias("version")).head()["version"] or 0
     pairs = ordered.select(F.explode(F.arrays_zip("todo", placed.alias("to"))).alias("p"))
-    return pairs.select(
+    used = pairs.select(
         F.lit(version + 1).cast("bigint").alias("version"),
         F.col("p.todo.slot").alias("slot"),
         (-F.col("p.todo.order")).alias("bytes"),
         F.col("p.to").alias("shard"),
     )
+    return used.unionByName(_empty_slots(loads, version + 1, shards, slots))
 
 
 def save_map(slot_map: DataFrame, path: str) -> None:
@@ -100,7 +111,8 @@ def load_map(spark: SparkSession, path: str, version: int | None = None) -> Data
 def assign_shards(records: DataFrame, slot_map: DataFrame) -> DataFrame:
     """Add each record's shard by its virtual slot, in place of any column of that name.
 
-    The map is broadcast: it has one row per slot, whatever the data.
+    The map is broadcast: it has one row per slot, whatever the data. It must be made for the records' number
+    of slots; a slot that it lacks gives a null shard.
     """
     places = slot_map.select(F.col("slot").alias("virtual_slot"), "shard")
     return records.drop("shard").join(F.broadcast(places), "virtual_slot", "left")
