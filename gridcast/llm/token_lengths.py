@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ from gridcast.session import ship_package
 #: The split pattern that belongs to the byte-level vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Longer runs of white space overflow the pattern matcher, which looks ahead from each of their ends.
+LONG_SPACE = regex.compile(r"\p{White_Space}{10000,}")
+
 
 @lru_cache(maxsize=1)
 def _encoding(ranks: bytes) -> tiktoken.Encoding:
@@ -24,6 +28,19 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("lengths", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
 
 
+def count_tokens(encoding: tiktoken.Encoding, text: str | None) -> int:
+    """Tokens of a text. A very long run of white space is encoded as the one piece that the pattern makes of it.
+
+    Its last character belongs to the text that follows, if any does.
+    """
+    total, start = 0, 0
+    for run in LONG_SPACE.finditer(text or ""):
+        end = run.end() - (run.end() < len(text))
+        total += len(encoding.encode_ordinary(text[start : run.start()])) + len(encoding._encode_single_piece(text[run.start() : end]))
+        start = end
+    return total + len(encoding.encode_ordinary(text[start:])) if text else 0
+
+
 def token_counts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Tokens of each whole text: (id, tokens). A null or empty text has none; control strings count as plain text.
 
@@ -37,7 +54,7 @@ def token_counts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = _encoding(ranks.value)
         for batch in text_slices(batches, "text"):
-            counts = [len(encoding.encode_ordinary(t)) if t else 0 for t in batch.column("text").to_pylist()]
+            counts = [count_tokens(encoding, t) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(counts, pa.int64())], ["id", "tokens"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
