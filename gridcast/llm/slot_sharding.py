@@ -31,12 +31,18 @@ def slot_loads(records: DataFrame) -> DataFrame:
     return records.groupBy(F.col("virtual_slot").alias("slot")).agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
 
 
-def _empty_slots(used: DataFrame, version: int, shards: int, slots: int) -> DataFrame:
-    """Slots without records, dealt to the shards in turn, so that records to come find a shard."""
+def _empty_slots(used: DataFrame, known: DataFrame | None, version: int, shards: int, slots: int, old_shards: int = 0) -> DataFrame:
+    """Slots without records, dealt to the shards in turn, so that records to come find a shard.
+
+    A slot stays where a ``known`` map has it, unless that shard is gone or the slot's turn is at a new one.
+    """
     every = used.sparkSession.range(slots).select(F.col("id").cast("int").alias("slot"))
     empty = every.join(F.broadcast(used.select("slot")), "slot", "left_anti")
-    turn = F.row_number().over(Window.orderBy("slot")) % shards
-    return empty.select(F.lit(version).cast("bigint").alias("version"), "slot", F.lit(0).cast("bigint").alias("bytes"), turn.cast("int").alias("shard"))
+    shard = (F.row_number().over(Window.orderBy("slot")) % shards).cast("int")
+    if known is not None:
+        empty = empty.join(F.broadcast(known.select("slot", F.col("shard").alias("old"))), "slot", "left")
+        shard = F.when((shard < old_shards) & F.col("old").isNotNull(), F.col("old")).otherwise(shard)
+    return empty.select(F.lit(version).cast("bigint").alias("version"), "slot", F.lit(0).cast("bigint").alias("bytes"), shard.alias("shard"))
 
 
 def first_map(loads: DataFrame, shards: int, slots: int = SLOTS) -> DataFrame:
@@ -57,7 +63,7 @@ def first_map(loads: DataFrame, shards: int, slots: int = SLOTS) -> DataFrame:
     used = pairs.select(
         F.lit(1).cast("bigint").alias("version"), F.col("p.todo.slot").alias("slot"), (-F.col("p.todo.order")).alias("bytes"), F.col("p.to").alias("shard")
     )
-    return used.unionByName(_empty_slots(loads, 1, shards, slots))
+    return used.unionByName(_empty_slots(loads, None, 1, shards, slots))
 
 
 def rebalance(slot_map: DataFrame, loads: DataFrame, shards: int, slots: int = SLOTS) -> DataFrame:
@@ -65,7 +71,7 @@ def rebalance(slot_map: DataFrame, loads: DataFrame, shards: int, slots: int = S
 
     Every shard keeps its largest slots as long as they fit into an equal
     share. The rest and slots of shards that are gone go one by one to the lightest
-    shard. Slots not in use hold nothing to move and are dealt to the shards in turn.
+    shard. Slots not in use stay too, but for those whose turn is at a new shard.
     """
     known = slot_map.select("slot", F.when(F.col("shard") < shards, F.col("shard")).alias("shard"))
     current = loads.select("slot", "bytes").join(known, "slot", "left")
@@ -83,7 +89,8 @@ def rebalance(slot_map: DataFrame, loads: DataFrame, shards: int, slots: int = S
             'loads', transform(a.loads, (x, i) -> if(i = if(s.moves, {lightest}, s.shard), x - s.order, x)),
             'shards', array_append(a.shards, if(s.moves, {lightest}, s.shard))),
         a -> a.shards)""")
-    version = slot_map.agg(F.max("version").alias("version")).head()["version"] or 0
+    version, old_shards = slot_map.agg(F.max("version"), F.max("shard") + 1).head()
+    version = version or 0
     pairs = ordered.select(F.explode(F.arrays_zip("todo", placed.alias("to"))).alias("p"))
     used = pairs.select(
         F.lit(version + 1).cast("bigint").alias("version"),
@@ -91,7 +98,7 @@ def rebalance(slot_map: DataFrame, loads: DataFrame, shards: int, slots: int = S
         (-F.col("p.todo.order")).alias("bytes"),
         F.col("p.to").alias("shard"),
     )
-    return used.unionByName(_empty_slots(loads, version + 1, shards, slots))
+    return used.unionByName(_empty_slots(loads, known, version + 1, shards, slots, old_shards or 0))
 
 
 def save_map(slot_map: DataFrame, path: str) -> None:
