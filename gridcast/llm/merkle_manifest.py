@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from gridcast.operators.ordinal import global_row_number
 from gridcast.session import cut_lineage
 
-#: Levels of up to so many nodes (under 100 bytes each, and as many bytes of proof per level above) are broadcast.
+#: Levels of up to so many nodes (under 100 bytes each, and as many bytes of proof per level above) are joined in one partition.
 SMALL_LEVEL = 1 << 14
 DIGEST_BYTES = 32
 _PROOF = "array<struct<before:binary,after:binary>>"
@@ -43,7 +43,7 @@ def folded(leaf: Column, proof: Column) -> Column:
     return F.aggregate(proof, leaf, lambda own, step: hash_text(F.concat(as_hex(step["before"]), as_hex(own), as_hex(step["after"]))))
 
 
-def _with_siblings(nodes: DataFrame, arity: int, small: bool) -> DataFrame:
+def _with_siblings(nodes: DataFrame, arity: int) -> DataFrame:
     """Add the digests of the run's other nodes, end to end, to the left (``before``) and right (``after``) of each node."""
     slot = F.col("place") % arity
     none = F.lit(b"")
@@ -53,7 +53,7 @@ def _with_siblings(nodes: DataFrame, arity: int, small: bool) -> DataFrame:
         names = [f"{c}_{shift}" for c in ("part", "place", "digest")]
         others = nodes.select(*(F.col(c).alias(n) for c, n in zip(("part", "place", "digest"), names, strict=True)))
         same = (F.col("part") == F.col(names[0])) & (sibling == F.col(names[1]))
-        joined = joined.join(F.broadcast(others) if small else others, same, "left")
+        joined = joined.join(others.hint("merge"), same, "left")
         found = F.coalesce(F.col(names[2]), none)
         before.append(F.when(slot + shift >= arity, found).otherwise(none))
         after.append(F.when(slot + shift < arity, found).otherwise(none))
@@ -71,8 +71,8 @@ def grow_trees(leaves: DataFrame, arity: int = 2) -> DataFrame:
     last = (F.col("place") == 0) & (F.octet_length("after") == 0)
     levels, nodes = [], leaves
     for size in _level_sizes(leaves, arity):
-        small = size <= SMALL_LEVEL
-        steps = cut_lineage(_with_siblings(nodes.coalesce(1) if small else nodes, arity, small))
+        # A level in one partition is joined with itself without a shuffle.
+        steps = cut_lineage(_with_siblings(nodes.coalesce(1) if size <= SMALL_LEVEL else nodes, arity))
         levels.append((steps, size))
         nodes = steps.where(~last & (F.col("place") % arity == 0)).select(
             "part",
@@ -88,7 +88,9 @@ def grow_trees(leaves: DataFrame, arity: int = 2) -> DataFrame:
         else:
             parents = above.select(F.col("part").alias("of_part"), F.col("place").alias("of_place"), F.col("path").alias("rest"), F.col("top").alias("of_top"))
             child = ~last & (F.col("part") == F.col("of_part")) & (F.floor(F.col("place") / arity) == F.col("of_place"))
-            joined = steps.join(F.broadcast(parents) if above_size <= SMALL_LEVEL else parents, child, "left")
+            # Both levels are in one partition, or the rows of the larger one stay where they are, or both are shuffled.
+            parents = parents.hint("merge") if size <= SMALL_LEVEL or above_size > SMALL_LEVEL else F.broadcast(parents)
+            joined = steps.join(parents, child, "left")
             path = F.when(last, F.lit(b"")).otherwise(F.concat(_packed(arity), F.col("rest")))
             above = joined.select(*own, path.alias("path"), F.when(last, F.col("digest")).otherwise(F.col("of_top")).alias("top"))
         if above_size <= SMALL_LEVEL < size:
