@@ -44,7 +44,7 @@ LEAST_EQUAL = 164
 #: Classes of one kind that a task compares at once.
 BLOCK_ROWS = 1024
 #: Times that every class meets a centre of its bands before bands are searched in full.
-TURNS = 2
+TURNS = 1
 _FACTORS = mix(np.arange(1, SHINGLE_WORDS + 2, dtype=np.uint64)) | np.uint64(1)
 _RANK_BITS = 23
 
