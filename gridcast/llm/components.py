@@ -2,10 +2,23 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.session import cut_lineage
+from gridcast.session import ensure_checkpoint_dir
+
+
+def _stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and read it again, so that its size is that of its files.
+
+    A checkpointed frame keeps the size estimated for its plan. Every join multiplies
+    those estimates, so in a loop of joins they soon have millions of digits.
+    """
+    folder = f"{ensure_checkpoint_dir(df.sparkSession).rstrip('/')}/{uuid4().hex}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,8 +32,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         F.struct(F.col("a").alias("node"), F.col("b").alias("other")),
         F.struct(F.col("b").alias("node"), F.col("a").alias("other")),
     )
-    both = cut_lineage(links.select(F.inline(ways)).distinct())
-    roots = cut_lineage(both.groupBy("node").agg(F.least(F.col("node"), F.min("other")).alias("root")))
+    both = _stored(links.select(F.inline(ways)).distinct())
+    roots = _stored(both.groupBy("node").agg(F.least(F.col("node"), F.min("other")).alias("root")))
     while True:
         near = (
             both.join(roots.select(F.col("node").alias("other"), F.col("root").alias("near")), "other")
@@ -29,9 +42,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
         hooked = roots.join(near, "node").select("node", F.col("root").alias("old"), F.least("root", "near").alias("root"))
         jump = roots.select(F.col("node").alias("root"), F.col("root").alias("next"))
-        moved = cut_lineage(
-            hooked.join(jump, "root", "left").select("node", "old", F.least("root", "next").alias("root"))
-        )
+        moved = _stored(hooked.join(jump, "root", "left").select("node", "old", F.least("root", "next").alias("root")))
         changed = moved.where("root <> old").limit(1).count()
         roots = moved.select("node", "root")
         if not changed:

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridcast.llm import merkle_manifest, minhash_groups, ranked_search
+from gridcast.llm.components import connected_components
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, size string, digest string, record string, place string, id string"
 
@@ -201,3 +202,11 @@ def test_bounds_leave_out_branches_without_losing_documents():
     for (terms, weights), own in zip(items, best.lists, strict=True):
         scores = shares[:, terms] @ weights
         assert own == sorted((-int(s), False, d) for d, s in enumerate(scores) if s > 0)[:5]
+
+
+def test_components_of_a_long_chain_keep_a_plain_size_estimate(spark):
+    links = spark.range(300).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    roots = connected_components(links)
+    assert roots.agg(F.count("*"), F.max("root")).first() == (301, 0)
+    estimate = roots._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    assert estimate < 10**6
