@@ -303,21 +303,30 @@ def scan_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest-run score rows with the actual result of the driver in that race.
+def with_results(spark: SparkSession, data_dir: str, latest: DataFrame) -> DataFrame:
+    """Score rows with the actual result of the driver in that race; rows without one drop.
 
     Results are first reduced to the scored races (a semi-join on raceId)
     and then to one row per (race, driver), the lowest resultId.
     """
-    latest = S.latest_runs(model_scores(spark, data_dir)).withColumn(
-        "raw_win_probability", F.coalesce(F.nanvl(F.col("raw_win_probability"), F.lit(0.0)), F.lit(0.0))
-    )
     races = read_table(spark, data_dir, "races", ["raceId", "series", "year", "round"])
     scored_races = latest.select(*S.RACE_KEYS).distinct().join(races, S.RACE_KEYS)
-    results = read_table(spark, data_dir, "race_results", ["resultId", "raceId", "driverId", "positionOrder"])
+    results = read_table(spark, data_dir, "race_results", ["resultId", "raceId", "driverId", "positionOrder", "grid"])
     results = results.join(scored_races.select("raceId"), "raceId", "left_semi")
-    per_driver = results.groupBy("raceId", "driverId").agg(F.min_by("positionOrder", "resultId").alias("positionOrder"))
-    joined = latest.join(scored_races, S.RACE_KEYS).join(per_driver, ["raceId", "driverId"])
+    per_driver = results.groupBy("raceId", "driverId").agg(
+        F.min_by("positionOrder", "resultId").alias("positionOrder"),
+        F.min_by("grid", "resultId").alias("result_grid"),
+        F.min("resultId").alias("result_id"),
+    )
+    return latest.join(scored_races, S.RACE_KEYS).join(per_driver, ["raceId", "driverId"])
+
+
+def scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest-run score rows with their actual result and whether it was a win."""
+    latest = S.latest_runs(model_scores(spark, data_dir)).withColumn(
+        "raw_win_probability", F.coalesce(F.nanvl(F.col("raw_win_probability"), F.lit(0.0)), F.lit(0.0))
+    )
+    joined = with_results(spark, data_dir, latest)
     return joined.withColumn("target", F.when(F.col("positionOrder") == 1, 1).otherwise(0))
 
 

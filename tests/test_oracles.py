@@ -10,7 +10,17 @@ import os
 
 import pytest
 
-from gridcast.plans import entry_jobs, history_jobs, payload_jobs, quality_jobs, scoring_jobs, serving_jobs, training_jobs
+from gridcast.plans import (
+    entry_jobs,
+    evaluation_jobs,
+    history_jobs,
+    payload_jobs,
+    quality_jobs,
+    reconcile_jobs,
+    scoring_jobs,
+    serving_jobs,
+    training_jobs,
+)
 
 from .conftest import assert_same_rows, data_root, duck
 
@@ -74,6 +84,11 @@ CASES = [
     (serving_jobs, "prediction_features"),
     (serving_jobs, "route_models"),
     (serving_jobs, "upsert_season_results"),
+    (reconcile_jobs, "reconcile_results"),
+    (reconcile_jobs, "extend_training_history"),
+    (evaluation_jobs, "win_calibration"),
+    (evaluation_jobs, "grid_baseline"),
+    (evaluation_jobs, "input_drift"),
 ]
 
 
