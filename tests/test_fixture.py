@@ -144,3 +144,12 @@ def test_null_or_unknown_race_name_routes_to_global_models(spark):
     elig = spark.createDataFrame([("A", True, True), ("B", True, False)], "raceName string, position_model boolean, win_model boolean")
     got = {r["input_file"]: (r["win_source"], r["position_source"]) for r in route_for(lines, elig).collect()}
     assert got == {"f1": ("race", "race"), "f2": ("global", "global"), "f3": ("global", "global")}
+
+
+def test_driver_form_drops_copies_in_the_order_of_its_window(spark, history):
+    """An aggregate that drops the copies would sort all rows again and hold them twice in a task."""
+    landed = spark.createDataFrame(history.collect() * 2, history.schema)
+    form = H.season_form(landed)
+    assert {r["resultId"]: tuple(r[c] for c in H.FORM_COLUMNS) for r in form.collect()} == EXPECTED_FORM
+    assert form.count() == len(EXPECTED_FORM)
+    assert "Aggregate" not in form._jdf.queryExecution().optimizedPlan().toString()
