@@ -9,8 +9,9 @@ page of the service, so the state per key is bounded. Copies of a payload
 and late, out-of-order fetches therefore settle on the same answer.
 
 Each micro-batch emits the keys it changed (update mode). ``foreachBatch``
-writes them under ``pages/batch=<id>`` and rewrites the standings of the
-seasons they touch under ``standings/batch=<id>``. Writes are overwrites of
+writes them under ``pages/batch=<id>``, dealt by season into a fixed number of
+folders, and rewrites the standings of the seasons they touch under
+``standings/batch=<id>``. Writes are overwrites of
 folders named by the batch id, so a batch replayed after a failure replaces
 its own output; readers take, per key, the row of the latest batch. Invalid
 bodies are appended by a second query to ``quarantine``.
@@ -30,6 +31,10 @@ from gridcast.sources.tables import API_PAYLOADS
 
 STANDING_KEYS = ["series", "season", "driverRef"]
 
+#: Folders of a batch in the page log. Each holds the pages of many seasons, so the
+#: number of files does not grow with the number of seasons.
+SEASON_GROUPS = 64
+
 
 def payload_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(API_PAYLOADS).option("pathGlobFilter", glob)
@@ -75,7 +80,7 @@ def latest_pages(stream: DataFrame) -> DataFrame:
     pages = page_rows(parse_payloads(stream, "results"))
     order = F.struct("fetched_at", "payload_id")
     # A request names one series and season, so grouping by them as well keeps
-    # one group per request and lets the page log be partitioned by season.
+    # one group per request and lets the page log be dealt by season.
     return pages.groupBy("request_url", "series", "req_season").agg(
         F.max(order).alias("version"),
         F.max_by(F.struct("payload_id", "series", "page_offset", "entries"), order).alias("page"),
@@ -88,25 +93,20 @@ def _explode_pages(pages: DataFrame) -> DataFrame:
                        "e.constructorRef", "e.grid", "e.position", "e.points", "page_offset", "e.entry_order").select(*RESULT_COLUMNS)
 
 
-def current_pages(spark: SparkSession, out_root: str, seasons: DataFrame | None = None) -> DataFrame | None:
-    """Per request, its page from the latest batch that changed it; optionally only some seasons.
-
-    The log is partitioned by batch, series and season, so restricting to a
-    few seasons prunes the files read.
-    """
-    path = os.path.join(out_root, "pages")
-    if not path_exists(spark, path):
-        return None
-    log = spark.read.parquet(path)
-    if seasons is not None:
-        log = log.join(F.broadcast(seasons), ["series", "req_season"], "left_semi")
+def _latest_pages_of(log: DataFrame) -> DataFrame:
     w = Window.partitionBy("request_url").orderBy(F.col("batch").desc(), F.col("version").desc())
     return log.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
-def read_ingested(spark: SparkSession, out_root: str, seasons: DataFrame | None = None) -> DataFrame:
+def current_pages(spark: SparkSession, out_root: str) -> DataFrame | None:
+    """Per request, its page from the latest batch that changed it."""
+    path = os.path.join(out_root, "pages")
+    return _latest_pages_of(spark.read.parquet(path)) if path_exists(spark, path) else None
+
+
+def read_ingested(spark: SparkSession, out_root: str) -> DataFrame:
     """Flattened results of the latest fetch of every request seen so far."""
-    pages = current_pages(spark, out_root, seasons)
+    pages = current_pages(spark, out_root)
     if pages is None:
         return spark.createDataFrame([], "payload_id long, series string, season int, round int, raceName string, circuitRef string, "
                                          "driverRef string, constructorRef string, grid int, position int, points double, page_offset int, entry_order int")
@@ -133,21 +133,24 @@ def read_standings(spark: SparkSession, out_root: str) -> DataFrame:
 
 def _write_batch(out_root: str):
     def fn(updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
+        spark, path = updates.sparkSession, os.path.join(out_root, "pages")
+        group = F.pmod(F.xxhash64("series", "req_season"), F.lit(SEASON_GROUPS)).cast("int")
         # Overwrite the folder of this batch id: a replayed batch replaces its own output.
-        updates.write.mode("overwrite").partitionBy("series", "req_season").parquet(
-            os.path.join(out_root, "pages", f"batch={batch_id}")
+        updates.withColumn("season_group", group).repartition("season_group").write.mode("overwrite").partitionBy("season_group").parquet(
+            os.path.join(path, f"batch={batch_id}")
         )
-        requests = updates.select("series", "req_season").distinct()
+        # From here on the written pages are read: each use of ``updates`` would run the aggregation again.
+        log = spark.read.parquet(path)
+        written = log.where(F.col("batch") == batch_id)
+        groups = [r["season_group"] for r in written.select("season_group").distinct().collect()]
+        # Only the folders that hold the seasons of this batch are read.
+        log = log.where(F.col("season_group").isin(groups)).join(written.select("series", "req_season").distinct(), ["series", "req_season"], "left_semi")
         # Seasons of the pages that this batch brings and of those that it replaces.
-        log = spark.read.parquet(os.path.join(out_root, "pages")).join(requests, ["series", "req_season"], "left_semi")
-        replaced = log.join(updates.select("request_url").distinct(), "request_url", "left_semi")
+        replaced = log.join(written.select("request_url").distinct(), "request_url", "left_semi")
         touched = _explode_pages(replaced).select("series", "season").distinct()
         # Pages of other requests may belong to a touched season, so its standings are recomputed
-        # from all current rows of that season (read from the touched partitions only); other
-        # seasons keep their earlier standings.
-        current = read_ingested(spark, out_root, requests)
-        affected = current.join(touched, ["series", "season"], "left_semi")
+        # from all current rows of that season; other seasons keep their earlier standings.
+        affected = _explode_pages(_latest_pages_of(log)).join(touched, ["series", "season"], "left_semi")
         # A row without a driver stands for each season, so that one left empty replaces its earlier standings.
         marks = touched.select("series", "season", F.lit(None).cast("string").alias("driverRef"))
         standings_of(affected).unionByName(marks, allowMissingColumns=True).write.mode("overwrite").parquet(

@@ -53,12 +53,12 @@ def test_stop_and_restart_gives_the_batch_result(spark, odd_dir):
     assert quarantined == {r["payload_id"] for r in P.quarantine(payloads).collect()}
 
 
-def _page(payload_id: int, day: int, points: list[str]) -> tuple:
+def _page(payload_id: int, day: int, points: list[str], season: int = 2025, url: str = "u") -> tuple:
     """A made-up results page of one race, fetched on a day of March 2025."""
     results = [{"position": "1", "grid": "1", "points": p, "Driver": {"driverId": "d"}} for p in points]
-    races = [{"season": "2025", "round": "1", "raceName": "r", "Results": results}] if points else []
+    races = [{"season": str(season), "round": "1", "raceName": "r", "Results": results}] if points else []
     body = json.dumps({"MRData": {"offset": "0", "RaceTable": {"Races": races}}})
-    return payload_id, "results", "s", 2025, None, "u", datetime(2025, 3, day), body
+    return payload_id, "results", "s", season, None, url, datetime(2025, 3, day), body
 
 
 def test_later_empty_fetch_clears_the_standings(spark):
@@ -70,6 +70,17 @@ def test_later_empty_fetch_clears_the_standings(spark):
         assert PS.read_standings(spark, out).count() == left
 
 
+def test_files_of_a_batch_do_not_grow_with_its_seasons(spark):
+    run = tempfile.mkdtemp(prefix="run-stream-")
+    landing, out, progress = (os.path.join(run, x) for x in ("landing", "tables", "progress"))
+    seasons = range(1800, 2000)
+    pages = [_page(k, 1, ["25", "18"], season, f"u{season}") for k, season in enumerate(seasons)]
+    spark.createDataFrame(pages, API_PAYLOADS).write.parquet(landing)
+    PS.run_ingest(spark, landing, out, progress)
+    files = [name for _, _, names in os.walk(os.path.join(out, "pages")) for name in names if name.endswith(".parquet")]
+    assert 0 < len(files) <= PS.SEASON_GROUPS < len(seasons)
+
+
 def test_table_may_be_a_folder_of_part_files(spark, sf_dir):
     folder = tempfile.mkdtemp(prefix="run-table-")
     payloads = read_table(spark, sf_dir, "api_payloads")
