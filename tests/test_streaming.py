@@ -79,6 +79,7 @@ def test_files_of_a_batch_do_not_grow_with_its_seasons(spark):
     PS.run_ingest(spark, landing, out, progress)
     files = [name for _, _, names in os.walk(os.path.join(out, "pages")) for name in names if name.endswith(".parquet")]
     assert 0 < len(files) <= PS.SEASON_GROUPS < len(seasons)
+    assert {(r["season"], r["points"]) for r in PS.read_standings(spark, out).collect()} == {(season, 43.0) for season in seasons}
 
 
 def test_table_may_be_a_folder_of_part_files(spark, sf_dir):
