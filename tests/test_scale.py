@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from gridcast.functions.expressions import is_finite_number_text, lenient_number
+from gridcast.operators import history
 from gridcast.operators.encoding import extend_vocabulary
 from gridcast.operators.metrics import accuracy, mean_absolute_error, roc_auc, roc_auc_binned, scoring_summary
 from gridcast.operators.ordinal import global_row_number, running_totals
+from gridcast.plans import history_jobs
+from gridcast.sources.tables import read_table
 
 
 def _wide(spark, n: int):
@@ -84,3 +90,16 @@ def test_numbers_between_any_white_space(spark):
     rows = spark.createDataFrame([("\t5\r\n",), ("1e999",), (" 7 ",), ("x",), (None,)], "t string")
     found = rows.select(lenient_number("t"), is_finite_number_text("t")).collect()
     assert [tuple(r) for r in found] == [(5.0, True), (0.0, False), (7.0, True), (0.0, False), (0.0, False)]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        history_jobs.star_join,
+    ],
+)
+def test_partitions_follow_the_number_of_results(spark, sf_dir, monkeypatch, job):
+    monkeypatch.setattr(history, "ROWS_PER_TASK", 500)
+    plan = job(spark, sf_dir)._jdf.queryExecution().optimizedPlan().toString()
+    found = re.findall(r"RepartitionByExpression \[driverId#\d+L?\], (\d+)", plan)
+    assert found and int(found[0]) * 500 >= read_table(spark, sf_dir, "race_results").count() > 4_000
