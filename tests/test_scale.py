@@ -99,6 +99,7 @@ def test_numbers_between_any_white_space(spark):
         history_jobs.standings_after_each_round,
         history_jobs.team_standings_after_each_round,
         history_jobs.driver_prev_avg_finish,
+        history_jobs.team_round_totals,
     ],
 )
 def test_partitions_follow_the_number_of_results(spark, sf_dir, monkeypatch, job):
