@@ -14,7 +14,7 @@ from gridcast.operators import history
 from gridcast.operators.encoding import extend_vocabulary
 from gridcast.operators.metrics import accuracy, mean_absolute_error, roc_auc, roc_auc_binned, scoring_summary
 from gridcast.operators.ordinal import global_row_number, running_totals
-from gridcast.plans import history_jobs
+from gridcast.plans import history_jobs, training_jobs
 from gridcast.sources.tables import read_table
 
 
@@ -107,3 +107,8 @@ def test_partitions_follow_the_number_of_results(spark, sf_dir, monkeypatch, job
     plan = job(spark, sf_dir)._jdf.queryExecution().optimizedPlan().toString()
     found = re.findall(r"RepartitionByExpression \[driverId#\d+L?\], (\d+)", plan)
     assert found and int(found[0]) * 500 >= read_table(spark, sf_dir, "race_results").count() > 4_000
+
+
+def test_folds_are_dealt_from_stored_labels(spark, sf_dir):
+    plan = training_jobs.assign_folds(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan" not in plan
