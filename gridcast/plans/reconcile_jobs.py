@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.operators import reconcile as R
+from gridcast.operators.history import parts_for, without_copies
 from gridcast.operators.ordinal import global_row_number
 from gridcast.operators.upsert import merge_results
 from gridcast.plans.payload_jobs import PAYLOAD_CTE, ingested_results
@@ -76,8 +77,9 @@ def reconcile_results(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = ingested_results(spark, data_dir).withColumn("position", F.nullif("position", F.lit(0)))
     seasons = landed.select("series", "season").distinct()
     races = t["races"].select("raceId", "series", F.col("year").alias("season"), "round").join(seasons, ["series", "season"], "left_semi")
-    results = t["race_results"].join(races, "raceId").dropDuplicates(["resultId"]).withColumnRenamed("positionOrder", "position")
-    return R.differences(results.join(t["drivers"], "driverId", "left"), landed)
+    results = t["race_results"].join(races, "raceId").repartition(parts_for(t["race_results"]), "driverId")
+    results = without_copies(results.join(t["drivers"], "driverId", "left"))
+    return R.differences(results.withColumnRenamed("positionOrder", "position"), landed)
 
 
 def _history_and_missing(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -14,7 +14,7 @@ from gridcast.operators import history
 from gridcast.operators.encoding import extend_vocabulary
 from gridcast.operators.metrics import accuracy, mean_absolute_error, roc_auc, roc_auc_binned, scoring_summary
 from gridcast.operators.ordinal import global_row_number, running_totals
-from gridcast.plans import history_jobs, training_jobs
+from gridcast.plans import history_jobs, reconcile_jobs, training_jobs
 from gridcast.sources.tables import read_table
 
 
@@ -100,6 +100,7 @@ def test_numbers_between_any_white_space(spark):
         history_jobs.team_standings_after_each_round,
         history_jobs.driver_prev_avg_finish,
         history_jobs.team_round_totals,
+        reconcile_jobs.reconcile_results,
     ],
 )
 def test_partitions_follow_the_number_of_results(spark, sf_dir, monkeypatch, job):
