@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import threading
 from dataclasses import replace
 
 import numpy as np
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridcast.operators import models as MD
+from gridcast.operators import tuning
 from gridcast.operators.metrics import roc_auc
 from gridcast.operators.sampling import assign_folds
 from gridcast.operators.tuning import random_search
@@ -121,3 +123,18 @@ def test_replaced_rounds_enter_a_race_once(spark):
     inputs = spark.createDataFrame(rows, "series string, season int, round int, requested_round int, driverRef string")
     got = sorted((r["round"], r["driverRef"]) for r in J.each_race_once(inputs).collect())
     assert got == [(2, "a"), (3, "a"), (3, "b"), (3, "b")]
+
+
+def test_feature_lists_of_both_models_are_trained_at_once(spark, monkeypatch):
+    together, real_prepare = threading.Barrier(2, timeout=120), J.prepare_boosted
+
+    def prepared(*args, **kwargs):
+        grow = real_prepare(*args, **kwargs)
+        return lambda: (together.wait(), grow())[1]
+
+    monkeypatch.setattr(J, "prepare_boosted", prepared)
+    monkeypatch.setattr(MD, "WIN_BOOSTING", BOOSTING)
+    monkeypatch.setattr(MD, "POSITION_BOOSTING", BOOSTING)
+    lists = {"all": J.DEFAULT_FEATURES, "grid": ["grid"]}
+    found = {r["feature_list"]: r for r in J.compare_feature_lists(spark, os.path.join(data_root(), "sf0.001"), lists).collect()}
+    assert found["grid"]["features"] == 1 and found["all"]["win_roc_auc"] > 0.5
