@@ -125,6 +125,21 @@ def test_replaced_rounds_enter_a_race_once(spark):
     assert got == [(2, "a"), (3, "a"), (3, "b"), (3, "b")]
 
 
+def test_global_models_grow_beside_the_models_per_race_name(spark, monkeypatch):
+    """A global model is one task; alone it would leave all other cores idle."""
+    together = threading.Barrier(3, timeout=120)
+    real_prepare, real_race = J.prepare_boosted, J.fit_race_win_models
+
+    def prepared(*args, **kwargs):
+        grow = real_prepare(*args, **kwargs)
+        return lambda: (together.wait(), grow())[1]
+
+    monkeypatch.setattr(J, "prepare_boosted", prepared)
+    monkeypatch.setattr(J, "fit_race_win_models", lambda *args: (together.wait(), real_race(*args))[1])
+    models = J.train_all(spark, os.path.join(data_root(), "sf0.001"), SMALL)
+    assert models.win_booster.task == "win" and models.position_booster.task == "position" and models.race_win.count()
+
+
 def test_feature_lists_of_both_models_are_trained_at_once(spark, monkeypatch):
     together, real_prepare = threading.Barrier(2, timeout=120), J.prepare_boosted
 
