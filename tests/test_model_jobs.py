@@ -153,3 +153,9 @@ def test_feature_lists_of_both_models_are_trained_at_once(spark, monkeypatch):
     lists = {"all": J.DEFAULT_FEATURES, "grid": ["grid"]}
     found = {r["feature_list"]: r for r in J.compare_feature_lists(spark, os.path.join(data_root(), "sf0.001"), lists).collect()}
     assert found["grid"]["features"] == 1 and found["all"]["win_roc_auc"] > 0.5
+
+
+def test_both_searches_run_at_once(trained, monkeypatch):
+    together = threading.Barrier(2, timeout=60)
+    monkeypatch.setattr(J, "search_settings", lambda train, task, *args, **kwargs: (together.wait(), task)[1])
+    assert J._search_both(trained.training, 2, 3) == ("win", "position")
