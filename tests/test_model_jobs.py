@@ -159,3 +159,20 @@ def test_both_searches_run_at_once(trained, monkeypatch):
     together = threading.Barrier(2, timeout=60)
     monkeypatch.setattr(J, "search_settings", lambda train, task, *args, **kwargs: (together.wait(), task)[1])
     assert J._search_both(trained.training, 2, 3) == ("win", "position")
+
+
+def test_default_models_grow_beside_the_searches(spark, monkeypatch):
+    together, real_prepare, real_search = threading.Barrier(3, timeout=120), J.prepare_boosted, J._search_both
+
+    def prepared(*args, **kwargs):
+        grow = real_prepare(*args, **kwargs)
+        return lambda: (together.wait(), grow())[1]
+
+    monkeypatch.setattr(J, "prepare_boosted", prepared)
+    monkeypatch.setattr(J, "_search_both", lambda *args: (together.wait(), real_search(*args))[1])
+    monkeypatch.setattr(MD, "WIN_BOOSTING", BOOSTING)
+    monkeypatch.setattr(MD, "POSITION_BOOSTING", BOOSTING)
+    for space in (tuning.WIN_SPACE, tuning.POSITION_SPACE):
+        monkeypatch.setitem(space, "max_iter", [3])
+    found = J.tuned_training(spark, os.path.join(data_root(), "sf0.001"), n_iter=1).collect()
+    assert {(r["model"], r["settings"]) for r in found} == {(m, s) for m in ("win", "position") for s in ("default", "tuned")}
