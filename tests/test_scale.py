@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridcast.functions.expressions import is_finite_number_text, lenient_number
-from gridcast.operators import history
+from gridcast.operators import history, sampling
 from gridcast.operators.encoding import extend_vocabulary
 from gridcast.operators.metrics import accuracy, mean_absolute_error, roc_auc, roc_auc_binned, scoring_summary
 from gridcast.operators.ordinal import global_row_number, running_totals
@@ -113,3 +113,17 @@ def test_partitions_follow_the_number_of_results(spark, sf_dir, monkeypatch, job
 def test_folds_are_dealt_from_stored_labels(spark, sf_dir):
     plan = training_jobs.assign_folds(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
     assert "FileScan" not in plan
+
+
+@pytest.mark.parametrize("copies", [1, 4_000])
+def test_split_has_its_exact_size_and_leaves_single_rows_in_place(spark, copies):
+    """Copies of one key may lie on both sides of the cut; only then are rows ranked and moved."""
+    ids = spark.range(20_000).select(F.floor(F.col("id") / copies).alias("resultId"), (F.col("id") % 16 == 0).cast("int").alias("target"))
+    split = sampling.stratified_split(ids)
+    sizes = {(r["target"], r["is_test"]): r["count"] for r in split.groupBy("target", "is_test").count().collect()}
+    assert sizes == {(0, True): 3_750, (0, False): 15_000, (1, True): 250, (1, False): 1_000}
+    if copies == 1:
+        assert "Exchange" not in split._jdf.queryExecution().executedPlan().toString()
+        ranked = sampling.hash_rank(ids, "resultId", group_by=["target"], salt="split")
+        expected = ranked.where("hash_rank <= if(target = 1, 250, 3750)").select("resultId")
+        assert split.where("is_test").select("resultId").exceptAll(expected).isEmpty()
