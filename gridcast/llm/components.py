@@ -24,26 +24,30 @@ def _stored(df: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """Return (node, root) for every node of ``links`` (columns a, b); root is the smallest node it can reach.
 
-    Each pass takes the smallest root among a node's neighbours and then
-    follows the root's own root, so long chains shrink quickly. Passes are
-    written to the checkpoint folder and end when no root changes.
+    Each pass takes every node to the first of its neighbours in a random order, and on
+    to that one's own first neighbour. Links then join the places reached, and those
+    within one place are done, so few are left after a pass or two, also of long chains.
+    At the end, the places of all passes are followed from the last pass back to the first.
     """
     ways = F.array(
         F.struct(F.col("a").alias("node"), F.col("b").alias("other")),
         F.struct(F.col("b").alias("node"), F.col("a").alias("other")),
     )
-    both = _stored(links.select(F.inline(ways)).distinct())
-    roots = _stored(both.groupBy("node").agg(F.least(F.col("node"), F.min("other")).alias("root")))
-    while True:
-        near = (
-            both.join(roots.select(F.col("node").alias("other"), F.col("root").alias("near")), "other")
-            .groupBy("node")
-            .agg(F.min("near").alias("near"))
-        )
-        hooked = roots.join(near, "node").select("node", F.col("root").alias("old"), F.least("root", "near").alias("root"))
-        jump = roots.select(F.col("node").alias("root"), F.col("root").alias("next"))
-        moved = _stored(hooked.join(jump, "root", "left").select("node", "old", F.least("root", "next").alias("root")))
-        changed = moved.where("root <> old").limit(1).count()
-        roots = moved.select("node", "root")
-        if not changed:
-            return roots
+    links, passes = _stored(links.select("a", "b")), []
+    while not passes or not links.isEmpty():
+        own, other = (F.struct(F.xxhash64(x, F.lit(len(passes))), F.col(x).alias("name")) for x in ("node", "other"))
+        near = links.select(F.inline(ways)).groupBy("node").agg(F.least(own, F.min(other)).getField("name").alias("near"))
+        onward = near.select(F.col("node").alias("near"), F.col("near").alias("place"))
+        places = _stored(near.join(onward, "near").select("node", "place"))
+        passes.append(places)
+        moved = links
+        for end in ("a", "b"):
+            moved = moved.withColumnRenamed(end, "node").join(places, "node").drop("node").withColumnRenamed("place", end)
+        links = _stored(moved.where("a <> b").select("a", "b"))
+    found = passes.pop()
+    while passes:
+        further = found.select(F.col("node").alias("place"), F.col("place").alias("last"))
+        found = passes.pop().join(further, "place", "left").select("node", F.coalesce("last", "place").alias("place"))
+    found = _stored(found)
+    least = found.groupBy("place").agg(F.min("node").alias("root"))
+    return _stored(found.join(least, "place").select("node", "root"))

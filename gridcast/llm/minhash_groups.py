@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.llm.components import connected_components
@@ -85,13 +85,10 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return filled.reshape(-1, REGISTERS)
 
 
-def band_keys(registers: np.ndarray) -> np.ndarray:
-    """One 64-bit key for every band of every signature."""
-    bands = registers[:, : BANDS * BAND_REGISTERS].astype(np.uint64).reshape(-1, BANDS, BAND_REGISTERS)
-    keys = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), bands.shape[:2]).copy()
-    for k in range(BAND_REGISTERS):
-        keys = mix(keys * _FACTORS[0] + bands[:, :, k])
-    return keys.view(np.int64)
+def band_keys(signature: str) -> Column:
+    """One 64-bit key for every band of a stored signature, which holds a byte of each register."""
+    bands = F.sequence(F.lit(0), F.lit(BANDS - 1))
+    return F.transform(bands, lambda k: F.xxhash64(k, F.substring(signature, k * BAND_REGISTERS + 1, F.lit(BAND_REGISTERS))))
 
 
 def similar(a: np.ndarray, b: np.ndarray) -> bool:
@@ -107,19 +104,16 @@ def similar(a: np.ndarray, b: np.ndarray) -> bool:
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, "text"):
         sets = shingle_sets(batch.column("text"))
-        registers = signatures(sets)
-        keys = band_keys(registers)
-        short = registers.astype(np.uint8)
+        short = signatures(sets).astype(np.uint8)
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("id"),
                 batch.column("text_hash"),
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([hashlib.blake2b(s, digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
-                pa.array([k if len(s) else None for k, s in zip(keys, sets, strict=True)], pa.list_(pa.int64())),
                 pa.array([r.tobytes() if len(s) else None for r, s in zip(short, sets, strict=True)], pa.binary()),
             ],
-            ["id", "text_hash", "n_shingles", "class", "bands", "signature"],
+            ["id", "text_hash", "n_shingles", "class", "signature"],
         )
 
 
@@ -274,6 +268,11 @@ def _visiting_cells(visits: DataFrame, roots: DataFrame, block_rows: int) -> Dat
     return hosts.unionByName(coming).select("class", "root", F.concat_ws(":", F.hex("host"), "x", "y").alias("cell"))
 
 
+def _joined(roots: DataFrame | None, links: DataFrame) -> DataFrame:
+    """Components of ``links`` and of what is connected already; a root stands for all links that led to it."""
+    return connected_components(links if roots is None else links.union(roots.select("node", "root")))
+
+
 def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Give every row of ``docs`` its set size and group: (id, n_shingles, component_id, kept), one row per input row.
 
@@ -286,7 +285,7 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_hash"))
     id_type = rows.schema["id"].dataType.simpleString()
-    columns = f"id {id_type}, text_hash bigint, n_shingles bigint, class binary, bands array<bigint>, signature binary"
+    columns = f"id {id_type}, text_hash bigint, n_shingles bigint, class binary, signature binary"
     sketches = cut_lineage(rows.mapInArrow(_sketch, columns))
     classes = cut_lineage(
         sketches.where("class is not null")
@@ -294,22 +293,19 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         .agg(
             F.min("id").alias("least_id"),
             F.min(F.struct("id", "text_hash")).alias("first"),
-            F.first("bands").alias("bands"),
             F.first("signature").alias("signature"),
         )
     )
-    exploded = classes.select("class", F.explode("bands").alias("band"))
-    shared = exploded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    bands = cut_lineage(exploded.join(shared, "band"))
-    links, roots = None, None
+    # Counting and joining read the same partitions, so the bands move once.
+    exploded = classes.select("class", F.explode(band_keys("signature")).alias("band")).repartition("band")
+    shared = exploded.groupBy("band").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least <> most")
+    bands = cut_lineage(exploded.join(shared.select("band"), "band"))
+    roots = None
     for turn in range(TURNS):
-        found = _confirmed(_homes(bands, roots, turn, block_rows), rows, classes)
-        links = found if links is None else links.unionByName(found)
-        roots = connected_components(links)
+        roots = _joined(roots, _confirmed(_homes(bands, roots, turn, block_rows), rows, classes))
     visits = _visits(bands, roots, classes, block_rows)
     if not visits.isEmpty():
-        found = _confirmed(_visiting_cells(visits, roots, block_rows), rows, classes)
-        roots = connected_components(links.unionByName(found))
+        roots = _joined(roots, _confirmed(_visiting_cells(visits, roots, block_rows), rows, classes))
     named = classes.select("class", "least_id").join(roots.withColumnRenamed("node", "class"), "class", "left")
     named = named.withColumn("root", F.coalesce("root", "class"))
     least = named.groupBy("root").agg(F.min("least_id").alias("component_id"))

@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gridcast.llm import merkle_manifest, minhash_groups, ranked_search
+from gridcast.llm import components, merkle_manifest, minhash_groups, ranked_search
 from gridcast.llm.components import connected_components
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, size string, digest string, record string, place string, id string"
@@ -210,3 +210,20 @@ def test_components_of_a_long_chain_keep_a_plain_size_estimate(spark):
     assert roots.agg(F.count("*"), F.max("root")).first() == (301, 0)
     estimate = roots._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     assert estimate < 10**6
+
+
+def test_later_passes_over_links_are_small(spark, monkeypatch):
+    """Each pass over a long chain must only hold what is still to be joined, whatever the order of its nodes."""
+    sizes, stored = [], components._stored
+
+    def counted(df):
+        kept = stored(df)
+        sizes.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(components, "_stored", counted)
+    for order in (range(300), random.Random(3).sample(range(300), 300)):
+        sizes.clear()
+        found = connected_components(spark.createDataFrame(list(itertools.pairwise(order)), "a long, b long"))
+        assert sorted(map(tuple, found.collect())) == [(k, 0) for k in range(300)]
+        assert sum(sizes) < 6 * 300
