@@ -34,9 +34,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = language_spans.learn_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(language_spans.LETTER))
-    whole_rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
-    labelled = language_spans.label_spans(whole_rows, model, id_col="row")
-    return labelled.where(F.size("spans") > 0).select("id.*")
+    rest = docs.select(F.struct(*(c for c in docs.columns if c != "text")).alias("rest"), "text")
+    labelled = language_spans.label_spans(rest, model, id_col="rest", with_text=True)
+    return labelled.where(F.size("spans") > 0).select("id.*", "text").select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -185,14 +185,17 @@ def viterbi(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndarra
     return labels
 
 
-def label_spans(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text", penalty: float = 12.0) -> DataFrame:
+def label_spans(
+    docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text", penalty: float = 12.0, with_text: bool = False
+) -> DataFrame:
     """Label each text: (id, lang_pred, score, spans), one row per input row.
 
     ``spans`` are runs of words (lang, first_word, words). ``lang_pred`` is the
     language with the most bytes of words and ``score`` its share of them.
     Texts that are null or have no letter get "und", score 0 and no spans, and
     so does every text if no language was learned. Only the text decides;
-    other columns are ignored and ids may repeat or be null.
+    other columns are ignored and ids may repeat or be null. ``with_text`` adds the
+    text itself, null if it has no letter.
     """
     ship_package(docs.sparkSession)
     rows = docs.select(
@@ -203,7 +206,7 @@ def label_spans(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", t
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         width = max(1, len(known.languages))
-        for batch in text_slices(batches, "text", max(1 << 19, (64 << 20) // width)):
+        for batch in text_slices(batches, "text", max(1 << 19, (16 << 20) // width)):
             scores, counts, sizes = [], [], []
             for part in text_slices(iter([batch]), "text", max(1 << 16, (4 << 20) // width)):
                 words = split_words(part.column("text"), LETTERS)
@@ -227,12 +230,10 @@ def label_spans(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", t
                 shares.append(float(weight.max() / weight.sum()))
                 spans.append([{"lang": known.languages[labels[a]], "first_word": a - start, "words": b - a} for a, b in runs])
             span = pa.struct([("lang", pa.string()), ("first_word", pa.int64()), ("words", pa.int64())])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(predicted, pa.string()), pa.array(shares, pa.float64()), pa.array(spans, pa.list_(span))],
-                ["id", "lang_pred", "score", "spans"],
-            )
+            labelled = [batch.column("id"), pa.array(predicted, pa.string()), pa.array(shares, pa.float64()), pa.array(spans, pa.list_(span))]
+            text = [batch.column("text")] if with_text else []
+            yield pa.RecordBatch.from_arrays(labelled + text, ["id", "lang_pred", "score", "spans", "text"][: 4 + len(text)])
 
     id_type = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(
-        label, f"id {id_type}, lang_pred string, score double, spans array<struct<lang:string,first_word:bigint,words:bigint>>"
-    )
+    columns = f"id {id_type}, lang_pred string, score double, spans array<struct<lang:string,first_word:bigint,words:bigint>>"
+    return rows.mapInArrow(label, columns + ", text string" * with_text)

@@ -367,6 +367,22 @@ def test_pipeline_keeps_texts_when_no_document_names_its_language(spark, docs):
     assert Counter(map(tuple, kept[1].collect())) == Counter(map(tuple, kept[0].collect())) != Counter()
 
 
+def test_pipeline_hands_every_text_to_the_language_step_once(spark, docs, monkeypatch):
+    import corpus_pipeline as p
+
+    label, beside_text = language_spans.label_spans, []
+
+    def noted(rows, model, id_col, **options):
+        beside_text.extend(rows.schema[id_col].dataType.names)
+        return label(rows, model, id_col=id_col, **options)
+
+    monkeypatch.setattr(language_spans, "label_spans", noted)
+    kept = p.keep_known_languages(spark, docs, "")
+    assert sorted(beside_text) == sorted(set(docs.columns) - {"text"})
+    with_letters = docs.where(F.col("text").rlike(language_spans.LETTER))
+    assert Counter(map(tuple, kept.collect())) == Counter(map(tuple, with_letters.collect()))
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, docs):
     import corpus_pipeline as p
 
